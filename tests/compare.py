@@ -16,7 +16,7 @@ def _norm(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, digits)
+        return float(f"{value:.{digits + 4}g}")
     if isinstance(value, decimal.Decimal):
         return round(float(value), 2)
     if isinstance(value, dt.datetime):
