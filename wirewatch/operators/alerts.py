@@ -109,19 +109,45 @@ def first_wins(alerts: DataFrame) -> DataFrame:
     return merged.select("id", "_first.*", "first_ts", "last_ts", "occurrences")
 
 
-def _ranked(df: DataFrame, source_rank: int, ordered: bool) -> DataFrame:
-    """Alert rows with a merge priority: stored rows (0) before new rows (1)."""
-    order = F.struct(F.lit(source_rank).alias("source"),
-                     *[(F.col(c) if ordered else F.lit(None).cast(t)).alias(c)
-                       for c, t in (("batch_id", "bigint"), ("src_partition", "int"),
-                                    ("src_offset", "bigint"))])
+ARRIVAL_TYPE = "struct<epoch:bigint,batch_id:bigint,src_partition:int,src_offset:bigint>"
+
+
+def arrival(epoch: Column | None = None) -> Column:
+    """Arrival position: micro-batch epoch (0 for a batch run), then slot, partition, offset."""
+    epoch = F.lit(0) if epoch is None else epoch
+    return F.struct(epoch.cast("bigint").alias("epoch"),
+                    F.col("batch_id").cast("bigint").alias("batch_id"),
+                    F.col("src_partition").cast("int").alias("src_partition"),
+                    F.col("src_offset").cast("bigint").alias("src_offset"))
+
+
+def ranked_rows(df: DataFrame, at: Column | None, source_rank: int) -> DataFrame:
+    """Alert rows as (id, ts_utc, _row, _arrival) for merging.
+
+    `_arrival` orders the candidates for an id: stored rows (rank 0) before new rows
+    (rank 1), new rows by arrival.
+    """
+    at = F.lit(None).cast(ARRIVAL_TYPE) if at is None else at
     return df.select(
         F.col("id"), F.col("ts_utc"),
         F.struct(*[F.col(c) for c in ALERT_PAYLOAD + AGENT_COLUMNS]).alias("_row"),
-        order.alias("_priority"))
+        F.struct(F.lit(source_rank).alias("source"), at.alias("at")).alias("_arrival"))
+
+
+def first_per_id(rows: DataFrame) -> DataFrame:
+    """Collapse ranked rows to one per id, keeping the first arrival and latest touch."""
+    return rows.groupBy("id").agg(
+        F.min_by(F.col("_row"), F.col("_arrival")).alias("_row"),
+        F.max("ts_utc").alias("ts_utc"),
+        F.min("_arrival").alias("_arrival"))
+
+
+def merge_ranked(rows: DataFrame) -> DataFrame:
+    """The alert table from ranked rows: one row per id, ids compared exactly."""
+    return first_per_id(rows).select("id", "ts_utc", "_row.*").select(*ALERT_COLUMNS)
 
 
-def upsert(stored: DataFrame, new_alerts: DataFrame) -> DataFrame:
+def upsert(stored: DataFrame, new_alerts: DataFrame, epoch: Column | None = None) -> DataFrame:
     """Merge new alerts into the stored table by id.
 
     A stored id keeps every column except `ts_utc`, which becomes the greatest of its
@@ -129,8 +155,6 @@ def upsert(stored: DataFrame, new_alerts: DataFrame) -> DataFrame:
     agent of its first new row (arrival order) and the clock of its last. Ids compare
     exactly. Applying the same rows twice, or batch by batch, gives the same table.
     """
-    rows = _ranked(stored, 0, ordered=False).unionByName(_ranked(new_alerts, 1, ordered=True))
-    merged = rows.groupBy("id").agg(
-        F.min_by(F.col("_row"), F.col("_priority")).alias("_row"),
-        F.max("ts_utc").alias("ts_utc"))
-    return merged.select("id", "ts_utc", "_row.*").select(*ALERT_COLUMNS)
+    rows = ranked_rows(stored, None, 0).unionByName(
+        ranked_rows(new_alerts, arrival(epoch), 1))
+    return merge_ranked(rows)

@@ -1,0 +1,139 @@
+"""A keyed alert table on plain Parquet: versioned snapshots plus per-batch deltas.
+
+Layout under the store's root:
+
+    snapshots/v=<n>/   the whole table as of version n; a version exists once Spark's job
+                       commit has written its `_SUCCESS` marker, so a reader never sees a
+                       half-written table and a writer never overwrites a path being read
+    deltas/epoch=<e>/  one micro-batch's alerts, one row per id with its first arrival;
+                       written with dynamic partition overwrite, so replaying epoch e
+                       replaces exactly that partition
+
+The table is the newest snapshot merged with every delta newer than it. Merging is the
+same associative aggregate as a batch upsert (first payload by arrival, latest touch), so
+compacting deltas into a new snapshot gives the same table. One writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from wirewatch.operators.alerts import merge_ranked, ranked_rows
+from wirewatch.schemas import ALERT_SCHEMA
+
+DELTA_COLUMNS = ["epoch", "id", "ts_utc", "_row", "_arrival"]
+
+
+class AlertStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._path(self.root).getFileSystem(hadoop_conf)
+
+    # -- files ------------------------------------------------------------------------
+    def _exists(self, path: str) -> bool:
+        return self._fs.exists(self._path(path))
+
+    def _children(self, path: str, prefix: str) -> list[str]:
+        if not self._exists(path):
+            return []
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._path(path))]
+        return [n[len(prefix):] for n in names if n.startswith(prefix)]
+
+    def _snapshot_dir(self, version: int) -> str:
+        return f"{self.root}/snapshots/v={version}"
+
+    def versions(self) -> list[int]:
+        """Committed snapshot versions, oldest first."""
+        found = []
+        for name in self._children(f"{self.root}/snapshots", "v="):
+            if name.isdigit() and self._exists(f"{self._snapshot_dir(int(name))}/_SUCCESS"):
+                found.append(int(name))
+        return sorted(found)
+
+    def _marker(self, version: int) -> dict:
+        path = f"{self._snapshot_dir(version)}/_COVERS"
+        if not self._exists(path):
+            return {"epoch": -1}
+        stream = self._fs.open(self._path(path))
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            return json.loads(reader.readLine())
+        finally:
+            stream.close()
+
+    def _write_marker(self, version: int, covers: dict) -> None:
+        out = self._fs.create(self._path(f"{self._snapshot_dir(version)}/_COVERS"), True)
+        try:
+            out.write(bytearray(json.dumps(covers).encode("utf-8")))
+        finally:
+            out.close()
+
+    # -- table ------------------------------------------------------------------------
+    def exists(self) -> bool:
+        return bool(self.versions())
+
+    def create(self, seed: DataFrame | None = None) -> None:
+        """Create the table (version 0) when absent, from `seed` or empty."""
+        if self.exists():
+            return
+        rows = seed if seed is not None else self.spark.createDataFrame([], ALERT_SCHEMA)
+        self.commit(rows.select(*ALERT_SCHEMA.fieldNames()), covers_epoch=-1)
+
+    def commit(self, table: DataFrame, covers_epoch: int | None = None) -> int:
+        """Write `table` as the next snapshot; it becomes current once fully written."""
+        current = self.versions()
+        version = current[-1] + 1 if current else 0
+        if covers_epoch is None:
+            covers_epoch = self._marker(current[-1])["epoch"] if current else -1
+        table.write.mode("errorifexists").parquet(self._snapshot_dir(version))
+        self._write_marker(version, {"epoch": covers_epoch})
+        return version
+
+    def snapshot(self) -> tuple[DataFrame, int]:
+        """The newest snapshot and the last delta epoch it already includes."""
+        versions = self.versions()
+        if not versions:
+            raise FileNotFoundError(f"no alert table at {self.root}")
+        latest = versions[-1]
+        df = self.spark.read.schema(ALERT_SCHEMA).parquet(self._snapshot_dir(latest))
+        return df, self._marker(latest)["epoch"]
+
+    def write_delta(self, epoch: int, delta: DataFrame) -> None:
+        """Record one micro-batch's alerts (rows from `ranked_rows`) as epoch `epoch`."""
+        (delta.withColumn("epoch", F.lit(epoch).cast("bigint"))
+         .select(*DELTA_COLUMNS)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(f"{self.root}/deltas"))
+
+    def deltas(self, after_epoch: int) -> DataFrame | None:
+        path = f"{self.root}/deltas"
+        epochs = [int(e) for e in self._children(path, "epoch=") if e.lstrip("-").isdigit()]
+        if not any(e > after_epoch for e in epochs):
+            return None
+        return self.spark.read.parquet(path).where(F.col("epoch") > F.lit(after_epoch))
+
+    def read(self) -> DataFrame:
+        """The current table: newest snapshot merged with newer deltas."""
+        base, covered = self.snapshot()
+        pending = self.deltas(covered)
+        if pending is None:
+            return base
+        stored = ranked_rows(base, F.struct(F.lit(0).cast("bigint").alias("epoch")), 0)
+        newer = pending.select("id", "ts_utc", "_row", "_arrival")
+        return merge_ranked(stored.unionByName(newer, allowMissingColumns=True))
+
+    def compact(self) -> int:
+        """Fold pending deltas into a new snapshot; the table's content does not change."""
+        _, covered = self.snapshot()
+        path = f"{self.root}/deltas"
+        epochs = [int(e) for e in self._children(path, "epoch=") if e.lstrip("-").isdigit()]
+        newest = max([covered, *epochs])
+        return self.commit(self.read(), covers_epoch=newest)
