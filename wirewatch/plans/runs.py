@@ -11,7 +11,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wirewatch.operators import alerts as alert_ops
 from wirewatch.operators import messages as message_ops
+from wirewatch.operators.feed_history import feed_changes
+from wirewatch.operators.screening import suspicious
+from wirewatch.plans.common import screened_transfers
 from wirewatch.plans.common import prepare, watchlist
 from wirewatch.session import work_root
 from wirewatch.sinks.alert_store import AlertStore
@@ -127,3 +131,16 @@ def stream_ingest(spark: SparkSession, root: str, starting: str = "earliest",
     query.awaitTermination()
     return spark.read.parquet(f"{outputs.root}/messages").select(
         "key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
+
+
+def alert_feed_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct feed snapshot when the landed batches are applied in batch_id order.
+
+    Version -1 is the stored table's feed; each later version is a batch_id whose merge
+    changed the feed's (rank, id, ts_utc) list.
+    """
+    outputs = Outputs(work_root(spark, "feed-history"))
+    flagged = suspicious(screened_transfers(spark, root))
+    touches = alert_ops.build_alerts(flagged, None).select("batch_id", "id", "ts_utc")
+    stored = tables.alerts(spark, root).select("id", "ts_utc")
+    return feed_changes(spark, stored, touches, outputs.root)
