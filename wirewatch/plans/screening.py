@@ -117,17 +117,6 @@ SELECT coalesce("first", 'N/A') AS "first", coalesce("last", 'N/A') AS "last",
 FROM agents
 """
 
-WATCHLIST_AFTER_INSERT_SQL = """
-SELECT code FROM watchlist
-UNION
-SELECT DISTINCT code FROM watchlist_requests
-WHERE code IS NOT NULL AND code NOT IN (SELECT code FROM watchlist)
-"""
-
-ROSTER_AFTER_REPLACE_SQL = """
-SELECT agent_id, "first", "last", desk, count(*) OVER () AS roster_size FROM agents
-"""
-
 _FEED = """
 SELECT CAST(row_number() OVER (ORDER BY ts_utc DESC NULLS LAST, id) AS INTEGER) AS rank, *
 FROM alerts
