@@ -16,7 +16,7 @@ def _norm(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return float(f"{value:.{digits + 4}g}")
+        return value
     if isinstance(value, decimal.Decimal):
         return round(float(value), 2)
     if isinstance(value, dt.datetime):
@@ -37,7 +37,16 @@ def _norm(value, digits: int):
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), str(v)) for v in row)
+    return tuple((v is None, str(type(v)), f"{v:.6g}" if isinstance(v, float) else str(v))
+                 for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 def spark_rows(df: DataFrame, digits: int = 6) -> list[tuple]:
@@ -52,7 +61,7 @@ def duck_rows(con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> list
 def assert_same(df: DataFrame, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6):
     got = spark_rows(df, digits)
     want = duck_rows(con, sql, digits)
-    if got != want:
+    if len(got) != len(want) or not all(_close(g, w) for g, w in zip(got, want)):
         missing = [r for r in want if r not in set(got)][:5]
         extra = [r for r in got if r not in set(want)][:5]
         raise AssertionError(
