@@ -117,7 +117,7 @@ def test_replayed_epoch_changes_nothing(spark):
     lines = _lines(spark, work)
     run.process(batch, 0, clock)
     assert sorted(run.store.read().collect()) == table
-    assert sorted(os.listdir(f"{work}/archive")) == objects
+    assert sorted(os.listdir(f"{work}/archive")) == objects == ["epoch=0"]
     assert _lines(spark, work) == lines
 
 

@@ -28,7 +28,7 @@ from wirewatch.operators import archive as archive_ops
 from wirewatch.operators.screening import (DEFAULT_THRESHOLD, cleared, normalize_transfers,
                                            screen, suspicious)
 from wirewatch.sinks.alert_store import AlertStore
-from wirewatch.sinks.archive import write_objects
+from wirewatch.sinks.archive import epoch_folder, write_objects
 from wirewatch.sources.dimensions import Dimension, indexed_roster
 from wirewatch.streaming.feed import FeedPublisher
 
@@ -80,7 +80,8 @@ class ScreeningRun:
                 per_batch = passed.withColumns({
                     "batch_id": F.lit(epoch).cast("bigint"), "ingest_ts": F.col(CLOCK)})
                 lines = archive_ops.archive_lines(per_batch, self.chunk_size, unique_names=False)
-                write_objects(archive_ops.archive_objects(lines), self.archive_root)
+                write_objects(archive_ops.archive_objects(lines),
+                              epoch_folder(self.archive_root, epoch))
         finally:
             screened.unpersist()
 
@@ -115,7 +116,8 @@ def batch_run(spark: SparkSession, transfers: DataFrame, run: ScreeningRun) -> D
     """The landed table screened as a whole, each row's clock its own ingest time.
 
     Alerts are merged into the store as a new snapshot (written whole, then made current)
-    and cleared rows archived by (batch_id, source partition) with day-unique names.
+    and cleared rows archived by (batch_id, source partition) with day-unique names. The
+    archive folder belongs to this input: a rerun on the same input replaces it whole.
     """
     screened = screen(normalize_transfers(transfers), run.watchlist, run.threshold)
     screened = screened.persist(StorageLevel.MEMORY_AND_DISK)
