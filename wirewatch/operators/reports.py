@@ -2,8 +2,8 @@
 
 All of them are grouped aggregates that Spark combines partially before the shuffle, so a
 hot group (one clearing account, one day) costs one row per task, not its row count.
-Totals used for shares are scalar subqueries over the grouped result, which Spark plans
-by reusing that result's shuffle rather than scanning the facts again.
+Totals used for shares never rescan the facts: a row count is a `count(*)` that Parquet
+answers from file footers, and a sum over a bounded grouped result is a window over it.
 """
 
 from __future__ import annotations
@@ -87,11 +87,16 @@ def top_creditor_accounts(screened: DataFrame, k: int = 20) -> DataFrame:
 
 
 def country_pair_exposure(screened: DataFrame) -> DataFrame:
+    """Suspicious count and value per (debtor, creditor) country pair, with its share.
+
+    Suspicious creditor countries are watchlist codes, so the grouped result has at most
+    (watchlist codes x debtor codes) rows; the share's total is a window over those rows.
+    """
     rows = screened.where(F.col("is_suspicious"))
     grouped = rows.groupBy("debtor_country", "creditor_country").agg(
         F.count(F.lit(1)).alias("suspicious"),
         F.sum("amount_usd").alias("amount_usd"))
-    total = grouped.select(F.sum("amount_usd")).scalar()
+    total = F.sum("amount_usd").over(Window.partitionBy())
     return grouped.withColumn("share", F.col("amount_usd") / total)
 
 
@@ -99,7 +104,7 @@ def creditor_concentration(transfers: DataFrame, k: int = 10) -> DataFrame:
     grouped = transfers.groupBy("creditor_account").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(F.when(~F.isnan("amount_usd"), F.col("amount_usd"))).alias("amount_usd"))
-    total = grouped.select(F.sum("rows")).scalar()
+    total = transfers.select(F.count(F.lit(1))).scalar()
     order = [F.col("rows").desc(), F.col("creditor_account").asc_nulls_last()]
     top = _ranked_top(grouped, order, k)
     return top.select("rank", "creditor_account", "rows",
