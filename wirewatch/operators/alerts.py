@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wirewatch.functions.ids import fresh_alert_id, usable_id
 from wirewatch.functions.money import to_money
+from wirewatch.operators.copies import count_copies, expand_copies
 from wirewatch.schemas import AGENT_COLUMNS, ALERT_COLUMNS, ALERT_PAYLOAD
 from wirewatch.sources.dimensions import Dimension
 
@@ -31,22 +32,18 @@ def backfill_ids(suspicious: DataFrame, namespace: Column | None = None) -> Data
     """Add `alert_id`: the id when usable, else a fresh UUID-shaped id per row.
 
     Exact copies of a row (same source position) must still get distinct ids. Copies are
-    identical, so they are counted rather than ranked: the rows needing an id are grouped
-    by value, then re-expanded with a copy number that feeds the id. A group of a million
-    copies is one row in the shuffle and a generator afterwards, never a buffered group.
+    identical, so they are counted rather than ranked: the rows needing an id are counted
+    by value, then expanded again with a copy number that feeds the id (see `copies`).
     `namespace` separates runs whose positions may repeat (a stream's epoch).
     """
     namespace = F.lit("batch") if namespace is None else namespace
-    columns = suspicious.columns
     keeps = suspicious.where(usable_id(F.col("id"))).withColumn("alert_id", F.col("id"))
     lacking = suspicious.where(~usable_id(F.col("id")))
-    copies = lacking.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    expanded = copies.select(
-        *columns, F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)).alias("_copy_no"))
+    expanded = expand_copies(count_copies(lacking))
     fresh = expanded.withColumn(
         "alert_id",
         fresh_alert_id(namespace, F.col("src_partition"), F.col("src_offset"),
-                       F.col("_copy_no"))).drop("_copy_no")
+                       F.col("_copy_no"))).drop("_copies", "_copy_no")
     return keeps.unionByName(fresh)
 
 

@@ -39,6 +39,23 @@ def dense_index(values: DataFrame, column: str, block: int = BLOCK) -> DataFrame
             .select(column, (F.col("_start") + F.col("_local")).alias("idx")))
 
 
+def first_top_per_version(touches: DataFrame, size: int, partitions: int) -> DataFrame:
+    """Top `size` distinct ids of each version straight from raw touches.
+
+    A single batch may touch a large share of all alerts, so touches are first reduced to
+    one row per (version, id) with an aggregate that combines map-side, then cut to the
+    top `size` within (version, id hash mod `partitions`) before the final top per version,
+    which then sees at most `partitions` x `size` rows.
+    """
+    latest = touches.groupBy("idx", "id").agg(F.max("ts_utc").alias("ts_utc"))
+    salted = latest.withColumn("_salt", F.pmod(F.xxhash64("id"), F.lit(partitions)))
+    order = [F.col("ts_utc").desc_nulls_last(), F.col("id")]
+    local = salted.withColumn("_n", F.row_number().over(
+        Window.partitionBy("idx", "_salt").orderBy(*order)))
+    candidates = local.where(F.col("_n") <= size).drop("_salt", "_n")
+    return top_per_version(candidates, size, partitions)
+
+
 def top_per_version(touches: DataFrame, size: int, partitions: int) -> DataFrame:
     """Keep each version's `size` best distinct ids: (idx, id, ts_utc) in, same out.
 
@@ -72,7 +89,7 @@ def feed_changes(spark: SparkSession, stored: DataFrame, touches: DataFrame, wor
         touches.join(versions, touches["batch_id"] == versions["version"])
         .select("idx", "id", "ts_utc")
         .unionByName(stored.select(F.lit(0).cast("bigint").alias("idx"), "id", "ts_utc")))
-    held = _materialize(top_per_version(per_version, size, partitions).drop("rank"),
+    held = _materialize(first_top_per_version(per_version, size, partitions).drop("rank"),
                         f"{work_dir}/round-0")
     count = versions.count()
     shift, round_no = 1, 1

@@ -46,6 +46,12 @@ def canonical(samples: DataFrame) -> DataFrame:
     return samples.withColumn("labels", series_labels(F.col("labels")))
 
 
+def distinct_samples(samples: DataFrame) -> DataFrame:
+    """Canonical samples with equal repeats kept once (combined map-side, so a flood of
+    repeated samples never reaches a window as one group)."""
+    return canonical(samples).select(*SERIES, "ts", "value").dropDuplicates()
+
+
 def last_eval_us(samples: DataFrame) -> Column:
     """Latest sample time of the whole table, in microseconds (a scalar subquery)."""
     return samples.select(F.unix_micros(F.max("ts"))).scalar()
@@ -93,18 +99,17 @@ def rate(samples: DataFrame, last_us: Column, range_s: int = RANGE_S,
     """
     ts_us = F.unix_micros("ts")
     upper = F.least(ts_us + F.lit(range_s * _US), last_us)
-    exploded = _explode_times(canonical(samples.where(~F.isnan("value"))), ts_us, upper, step_s)
+    distinct = distinct_samples(samples.where(~F.isnan("value")))
+    exploded = _explode_times(distinct, ts_us, upper, step_s)
     window = Window.partitionBy("eval_ts", *SERIES).orderBy("ts", "value")
-    prev_ts, prev_v = F.lag("ts").over(window), F.lag("value").over(window)
+    prev_v = F.lag("value").over(window)
     stepped = exploded.select(
         "eval_ts", *SERIES, "ts", "value",
-        (prev_ts.isNotNull() & (prev_ts == F.col("ts")) & (prev_v == F.col("value")))
-        .alias("_repeat"),
         F.when(prev_v.isNull(), F.lit(0.0))
          .when(F.col("value") >= prev_v, F.col("value") - prev_v)
          .otherwise(F.col("value")).alias("_step"))
     grouped = stepped.groupBy("eval_ts", *SERIES).agg(
-        F.count(F.when(~F.col("_repeat"), F.lit(1))).alias("n"),
+        F.count(F.lit(1)).alias("n"),
         F.sum("_step").alias("increase"),
         F.min("ts").alias("t_first"), F.max("ts").alias("t_last"),
         F.min_by("value", F.struct("ts", "value")).alias("v_first"))
@@ -157,7 +162,7 @@ def with_previous(samples: DataFrame, bucket_s: int = 3600) -> DataFrame:
     sample of the series' previous non-empty hour from a table with one row per
     (series, hour). No window ever holds a whole series.
     """
-    keyed = canonical(samples).withColumn(
+    keyed = distinct_samples(samples).withColumn(
         "_bucket", F.floor(F.unix_seconds("ts") / F.lit(bucket_s)))
     order = F.struct("ts", "value")
     inside = Window.partitionBy(*SERIES, "_bucket").orderBy("ts", "value")
