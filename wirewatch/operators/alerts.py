@@ -33,13 +33,15 @@ def backfill_ids(suspicious: DataFrame, namespace: Column | None = None) -> Data
 
     Exact copies of a row (same source position) must still get distinct ids. Copies are
     identical, so they are counted rather than ranked: the rows needing an id are counted
-    by value, then expanded again with a copy number that feeds the id (see `copies`).
+    by source position, then expanded again with a copy number that feeds the id (see
+    `copies`).
     `namespace` separates runs whose positions may repeat (a stream's epoch).
     """
     namespace = F.lit("batch") if namespace is None else namespace
     keeps = suspicious.where(usable_id(F.col("id"))).withColumn("alert_id", F.col("id"))
     lacking = suspicious.where(~usable_id(F.col("id")))
-    expanded = expand_copies(count_copies(lacking))
+    expanded = expand_copies(count_copies(lacking, key=["batch_id", "src_partition",
+                                                         "src_offset"]))
     fresh = expanded.withColumn(
         "alert_id",
         fresh_alert_id(namespace, F.col("src_partition"), F.col("src_offset"),

@@ -17,9 +17,20 @@ from pyspark.sql import functions as F
 EXPAND_BLOCK = 4096
 
 
-def count_copies(df: DataFrame, copies: str = "_copies") -> DataFrame:
-    """One row per distinct row, with how many times it occurs."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+def count_copies(df: DataFrame, key: list[str] | None = None,
+                 copies: str = "_copies") -> DataFrame:
+    """One row per distinct row, with how many times it occurs.
+
+    When rows equal in `key` are known to be copies (a source position identifies a
+    record), grouping by the key alone is the same and hashes a few numbers instead of
+    whole rows; the other columns are carried along unchanged.
+    """
+    if not key:
+        return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(copies))
+    others = [c for c in df.columns if c not in key]
+    counted = df.groupBy(*key).agg(F.count(F.lit(1)).alias(copies),
+                                   *[F.any_value(c).alias(c) for c in others])
+    return counted.select(*df.columns, copies)
 
 
 def expand_copies(counted: DataFrame, copies: str = "_copies", index: str = "_copy_no",
