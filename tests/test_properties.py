@@ -161,3 +161,15 @@ def test_strip_whitespace_handles_unicode_spaces(spark):
     df = spark.createDataFrame([(" KY\t",), (" BS ",), ("KY",)], "c string")
     got = [r[0] for r in df.select(report_ops.strip_whitespace(F.col("c"))).collect()]
     assert got == ["KY", "BS", "KY"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd", "sf0.01"])
+def test_feed_after_merge_equals_feed_of_full_merge(spark, scale):
+    from wirewatch.operators import feed
+    root = data_dir(scale)
+    stored = tables.alerts(spark, root)
+    new = screening._alerts(spark, root)
+    full = feed.latest_alerts(alert_ops.upsert(stored, new)).collect()
+    assert screening.screen_transfers_feed(spark, root).collect() == full
+    assert feed.latest_after_merge(stored, new, size=7).collect() == feed.latest_alerts(
+        alert_ops.upsert(stored, new), 7).collect()

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirewatch.functions.money import money_text
+from wirewatch.operators.alerts import arrival, merge_ranked, ranked_rows
 from wirewatch.schemas import ALERT_COLUMNS
 
 DEFAULT_FEED_SIZE = 100
@@ -27,6 +28,25 @@ def latest_alerts(alerts: DataFrame, size: int = DEFAULT_FEED_SIZE) -> DataFrame
     return ranked.select("rank", *ALERT_COLUMNS)
 
 
+def latest_after_merge(stored: DataFrame, new_alerts: DataFrame,
+                       size: int = DEFAULT_FEED_SIZE) -> DataFrame:
+    """The feed of `upsert(stored, new_alerts)` without merging the whole table.
+
+    After a merge an id's key is the larger of its stored and new clocks, so an id in the
+    merged feed is either in the stored table's top `size` or among the top `size` ids of
+    the new alerts alone. Only those (at most 2 x `size`) candidate ids are merged: their
+    ids are gathered on the driver (bounded by the feed size) and pushed into the scans as
+    an IN filter. Neither table is shuffled whole.
+    """
+    stored_top = stored.select("id", "ts_utc").orderBy(*feed_order()).limit(size)
+    new_keys = new_alerts.groupBy("id").agg(F.max("ts_utc").alias("ts_utc"))
+    new_top = new_keys.orderBy(*feed_order()).limit(size)
+    ids = sorted({r.id for r in stored_top.unionByName(new_top).collect()})
+    rows = ranked_rows(stored.where(F.col("id").isin(ids)), None, 0).unionByName(
+        ranked_rows(new_alerts.where(F.col("id").isin(ids)), arrival(), 1))
+    return latest_alerts(merge_ranked(rows), size)
+
+
 def _text(col) -> F.Column:
     return F.coalesce(col, F.lit(""))
 

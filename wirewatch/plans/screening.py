@@ -260,7 +260,7 @@ def alert_report(spark: SparkSession, root: str) -> DataFrame:
 def screen_transfers_feed(spark: SparkSession, root: str) -> DataFrame:
     """Which are the 100 latest suspicious transfers, and who reviews each?
 
-    Screens every landed transfer, merges the alerts into the stored table and returns the
-    feed of that merged table, without writing anything.
+    Screens every landed transfer and returns the feed of the stored table merged with the
+    new alerts, without writing anything. Only the ids that can reach the feed are merged.
     """
-    return feed_ops.latest_alerts(alerts_upsert(spark, root))
+    return feed_ops.latest_after_merge(tables.alerts(spark, root), _alerts(spark, root))
