@@ -24,13 +24,30 @@ SESSION_DEFAULTS = {
 }
 
 
+# Starting points for large clusters (hundreds of executors, tens of terabytes): scans
+# split into 256 MB tasks, many initial shuffle partitions that AQE coalesces toward
+# 256 MB each, and skewed join partitions split when four times the median.
+CLUSTER_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "8192",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "wirewatch",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Build (or reuse) a session with the library's defaults plus `conf`."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Build (or reuse) a session with the library's defaults plus `conf`.
+
+    `cluster=True` adds `CLUSTER_SETTINGS`; `conf` wins over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_DEFAULTS, **(conf or {})}.items():
+    base = {**SESSION_DEFAULTS, **(CLUSTER_SETTINGS if cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ensure_utc(spark)

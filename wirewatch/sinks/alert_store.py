@@ -11,7 +11,9 @@ Layout under the store's root:
 
 The table is the newest snapshot merged with every delta newer than it. Merging is the
 same associative aggregate as a batch upsert (first payload by arrival, latest touch), so
-compacting deltas into a new snapshot gives the same table. One writer at a time.
+compacting deltas into a new snapshot gives the same table, and merging a delta twice
+(after a crash between a snapshot and its marker) changes nothing. Files are sorted by id,
+so the feed's id lookups skip row groups by their statistics. One writer at a time.
 """
 
 from __future__ import annotations
@@ -93,7 +95,8 @@ class AlertStore:
         version = current[-1] + 1 if current else 0
         if covers_epoch is None:
             covers_epoch = self._marker(current[-1])["epoch"] if current else -1
-        table.write.mode("errorifexists").parquet(self._snapshot_dir(version))
+        (table.sortWithinPartitions("id")
+         .write.mode("errorifexists").parquet(self._snapshot_dir(version)))
         self._write_marker(version, {"epoch": covers_epoch})
         return version
 
@@ -109,7 +112,7 @@ class AlertStore:
     def write_delta(self, epoch: int, delta: DataFrame) -> None:
         """Record one micro-batch's alerts (rows from `ranked_rows`) as epoch `epoch`."""
         (delta.withColumn("epoch", F.lit(epoch).cast("bigint"))
-         .select(*DELTA_COLUMNS)
+         .select(*DELTA_COLUMNS).sortWithinPartitions("id")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("epoch").parquet(f"{self.root}/deltas"))
 
@@ -126,9 +129,9 @@ class AlertStore:
         pending = self.deltas(covered)
         if pending is None:
             return base
-        stored = ranked_rows(base, F.struct(F.lit(0).cast("bigint").alias("epoch")), 0)
+        stored = ranked_rows(base, None, 0)
         newer = pending.select("id", "ts_utc", "_row", "_arrival")
-        return merge_ranked(stored.unionByName(newer, allowMissingColumns=True))
+        return merge_ranked(stored.unionByName(newer))
 
     def compact(self) -> int:
         """Fold pending deltas into a new snapshot; the table's content does not change."""
