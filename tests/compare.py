@@ -27,12 +27,12 @@ def _norm(value, digits: int):
         return value.isoformat()
     if isinstance(value, (bytes, bytearray, memoryview)):
         return bytes(value).hex()
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(), digits)
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v, digits) for v in value)
     if isinstance(value, dict):
         return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
-    if hasattr(value, "asDict"):
-        return tuple(_norm(v, digits) for v in value)
     return value
 
 

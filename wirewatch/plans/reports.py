@@ -171,7 +171,7 @@ UNMATCHED_COUNTRY_VARIANTS_SQL = SCREENED_TRANSFERS.replace(
     "SELECT t.*,", "SELECT t.*, t.creditor_country AS raw_cc,", 1) + r"""
 SELECT raw_cc AS creditor_country, count(*) AS rows, sum(amount_usd) AS amount_usd
 FROM screened
-WHERE amount_usd IS NOT NULL AND NOT isnan(amount_usd) AND amount_usd > 100000.0
+WHERE amount_usd IS NOT NULL AND CAST(amount_usd AS VARCHAR) <> 'nan' AND amount_usd > 100000.0
   AND NOT is_suspicious
   AND upper(coalesce(regexp_replace(raw_cc,
         '^[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$',
