@@ -144,3 +144,9 @@ def alert_feed_changes(spark: SparkSession, root: str) -> DataFrame:
     touches = alert_ops.build_alerts(flagged, None).select("batch_id", "id", "ts_utc")
     stored = tables.alerts(spark, root).select("id", "ts_utc")
     return feed_changes(spark, stored, touches, outputs.root)
+
+
+TOPIC_MESSAGES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", timestampType
+FROM transfer_messages
+"""

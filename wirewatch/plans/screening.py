@@ -215,6 +215,12 @@ def assign_agents_fallback(spark: SparkSession, root: str) -> DataFrame:
         "src_partition", "src_offset", "agent_first", "agent_last")
 
 
+AGENT_FALLBACK_SQL = SCREENED_TRANSFERS + """
+SELECT src_partition, src_offset, 'N/A' AS agent_first, 'N/A' AS agent_last
+FROM screened WHERE is_suspicious
+"""
+
+
 def alerts_first_wins(spark: SparkSession, root: str) -> DataFrame:
     """Alerts collapsed by id: first payload, first and last clock, occurrences."""
     return alert_ops.first_wins(_alerts(spark, root, with_agents=False))

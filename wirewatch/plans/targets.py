@@ -45,3 +45,30 @@ def labels_map(spark: SparkSession, root: str, pattern: str = ops.POD_LABEL_PATT
 def relabel_scrape_targets(spark: SparkSession, root: str) -> DataFrame:
     """Discovered targets turned into final scrape targets by each job's rules."""
     return ops.relabel_targets(_targets(spark, root))
+
+
+def _label_sql(name: str) -> str:
+    return f"coalesce(list_filter(labels, lambda x: x.name = '{name}')[1].value, '')"
+
+
+ANNOTATED_TARGETS_SQL = f"""
+SELECT target_id, job, labels FROM scrape_targets
+WHERE regexp_full_match({_label_sql(ops.SCRAPE_ANNOTATION)}, 'true')
+"""
+
+_JOINED = f"{_label_sql('__address__')} || ';' || {_label_sql(ops.PORT_ANNOTATION)}"
+
+ADDRESS_REWRITE_SQL = f"""
+WITH rewritten AS (
+  SELECT target_id, labels,
+         regexp_full_match({_JOINED}, '{ops.ADDRESS_PATTERN}') AS matched,
+         regexp_replace({_JOINED}, '^(?:{ops.ADDRESS_PATTERN})$', '\\1:\\2') AS address
+  FROM scrape_targets
+)
+SELECT target_id,
+       list_sort(CASE WHEN NOT matched THEN labels
+                      WHEN address = '' THEN list_filter(labels, lambda x: x.name <> '__address__')
+                      ELSE list_append(list_filter(labels, lambda x: x.name <> '__address__'),
+                                       {{'name': '__address__', 'value': address}}) END) AS labels
+FROM rewritten
+"""
