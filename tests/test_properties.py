@@ -173,3 +173,12 @@ def test_feed_after_merge_equals_feed_of_full_merge(spark, scale):
     assert screening.screen_transfers_feed(spark, root).collect() == full
     assert feed.latest_after_merge(stored, new, size=7).collect() == feed.latest_alerts(
         alert_ops.upsert(stored, new), 7).collect()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_reviewer_balance_covers_every_alert(spark, scale):
+    root = data_dir(scale)
+    rows = screening.reviewer_balance(spark, root).collect()
+    assert sum(r.alerts for r in rows) == screening.route_suspicious(spark, root).count()
+    assert sum(r.documents for r in rows) == tables.read_table(spark, root, "agents").count()
+    assert all(abs(r.z_score) <= 5 for r in rows if r.z_score is not None)

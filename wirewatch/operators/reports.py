@@ -210,3 +210,28 @@ def arrival_lag(transfers: DataFrame) -> DataFrame:
     return rows.groupBy(band.alias("band")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("_lag").alias("min_lag_s"), F.max("_lag").alias("max_lag_s"))
+
+
+def reviewer_balance(assigned: DataFrame, roster: DataFrame) -> DataFrame:
+    """Alerts per reviewer name pair against an even draw over roster documents.
+
+    `roster` holds one row per document (`first`, `last`, N/A for missing names); a pair
+    stored twice expects twice the share. `z_score` is the deviation in binomial standard
+    deviations; reviewers with no alert appear with 0.
+    """
+    documents = roster.groupBy("first", "last").agg(F.count(F.lit(1)).alias("documents"))
+    size = roster.select(F.count(F.lit(1))).scalar()
+    total = assigned.select(F.count(F.lit(1))).scalar()
+    counts = assigned.groupBy(F.col("agent_first").alias("first"),
+                              F.col("agent_last").alias("last")).agg(
+        F.count(F.lit(1)).alias("alerts"))
+    joined = documents.join(counts, ["first", "last"], "left")
+    share = F.col("documents") / size
+    expected = total * share
+    spread = F.sqrt(total * share * (F.lit(1) - share))
+    return joined.select(
+        F.col("first").alias("agent_first"), F.col("last").alias("agent_last"), "documents",
+        F.coalesce(F.col("alerts"), F.lit(0)).alias("alerts"),
+        expected.alias("expected"),
+        F.when(spread > 0, (F.coalesce(F.col("alerts"), F.lit(0)) - expected) / spread)
+        .alias("z_score"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wirewatch.operators import alerts as alert_ops
 from wirewatch.operators import feed as feed_ops
+from wirewatch.operators import reports as report_ops
 from wirewatch.operators.screening import DEFAULT_THRESHOLD, cleared, suspicious
 from wirewatch.plans.common import prepare, roster, screened_transfers, watchlist
 from wirewatch.sources import tables
@@ -221,6 +222,12 @@ FROM screened WHERE is_suspicious
 """
 
 
+def reviewer_balance(spark: SparkSession, root: str) -> DataFrame:
+    """How evenly this run's alerts spread over the reviewer roster."""
+    names = roster_names(tables.read_table(spark, root, "agents"))
+    return report_ops.reviewer_balance(_alerts(spark, root), names)
+
+
 def alerts_first_wins(spark: SparkSession, root: str) -> DataFrame:
     """Alerts collapsed by id: first payload, first and last clock, occurrences."""
     return alert_ops.first_wins(_alerts(spark, root, with_agents=False))
