@@ -3,11 +3,12 @@
 After batch v the feed is the top `k` alert ids by their latest touch (ts desc, nulls
 last, then id). "Top k distinct ids by latest touch" over a union of touch sets equals
 the top k of the union of each set's own top k, so the snapshot after every version is a
-prefix combination of per-version top-k sets. That prefix is computed by doubling: after
-round j each version holds the top k of the 2^j versions ending at it, and round j + 1
-merges it with the holding of the version 2^j earlier. log2(#versions) rounds, each one
-shuffle of at most 2k rows per version, give every snapshot exactly. Each round is written
-out and read back, so lineage never grows with the number of rounds.
+prefix combination of per-version top-k sets. That prefix is computed in rounds: after
+round j each version holds the top k of the 4^j versions ending at it, and round j + 1
+merges it with the holdings of the versions 4^j, 2 x 4^j and 3 x 4^j earlier.
+log4(#versions) rounds, each one shuffle of at most 4k rows per version, give every
+snapshot exactly. Each round is written out and read back, so lineage never grows with
+the number of rounds.
 
 A snapshot is emitted when its (rank, id, ts_utc) list differs from the previous
 version's, which is the same as differing from the last emitted one.
@@ -21,6 +22,9 @@ from pyspark.sql import functions as F
 from wirewatch.operators.feed import DEFAULT_FEED_SIZE
 
 BLOCK = 1 << 16
+# Holdings merged per round: after round j each version holds the top k of the RADIX^j
+# versions ending at it.
+RADIX = 4
 
 
 def dense_index(values: DataFrame, column: str, block: int = BLOCK) -> DataFrame:
@@ -92,13 +96,18 @@ def feed_changes(spark: SparkSession, stored: DataFrame, touches: DataFrame, wor
     held = _materialize(first_top_per_version(per_version, size, partitions).drop("rank"),
                         f"{work_dir}/round-0")
     count = versions.count()
-    shift, round_no = 1, 1
-    while shift < count:
-        earlier = held.select((F.col("idx") + F.lit(shift)).alias("idx"), "id", "ts_utc")
-        earlier = earlier.where(F.col("idx") < F.lit(count))
-        merged = top_per_version(held.unionByName(earlier), size, partitions).drop("rank")
-        held = _materialize(merged, f"{work_dir}/round-{round_no}")
-        shift, round_no = shift * 2, round_no + 1
+    span, round_no = 1, 1
+    while span < count:
+        shifted = [held]
+        for step in range(1, RADIX):
+            earlier = held.select((F.col("idx") + F.lit(step * span)).alias("idx"), "id", "ts_utc")
+            shifted.append(earlier.where(F.col("idx") < F.lit(count)))
+        merged = shifted[0]
+        for part in shifted[1:]:
+            merged = merged.unionByName(part)
+        held = _materialize(top_per_version(merged, size, partitions).drop("rank"),
+                            f"{work_dir}/round-{round_no}")
+        span, round_no = span * RADIX, round_no + 1
 
     final = top_per_version(held, size, partitions)
     digests = final.groupBy("idx").agg(F.md5(F.to_json(F.array_sort(F.collect_list(
