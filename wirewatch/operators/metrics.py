@@ -6,8 +6,9 @@ Queries are evaluated at every whole minute from the earliest to the latest samp
 Each sample is exploded to the few evaluation times whose look-back window holds it (five
 for a five-minute window at a one-minute step), so every (series, time) group is bounded
 by the samples of one series in one window, however long or hot a series is. Instant
-values are an aggregate over that group; rates number the group's samples with a window
-partitioned by (series, time), which reuses the aggregate's shuffle.
+values are an aggregate over that group; rates drop repeated samples first, then number
+the group's samples with a window partitioned by (series, time), which shares its shuffle
+with the aggregate that follows.
 """
 
 from __future__ import annotations
@@ -121,8 +122,7 @@ def _seconds(column: str) -> Column:
 
 
 def _extrapolated(grouped: DataFrame, range_s: int) -> DataFrame:
-    seconds = _seconds
-    t_first, t_last, t_eval = seconds("t_first"), seconds("t_last"), seconds("eval_ts")
+    t_first, t_last, t_eval = _seconds("t_first"), _seconds("t_last"), _seconds("eval_ts")
     span = t_last - t_first
     gap = span / (F.col("n") - 1)
     increase = F.col("increase")
