@@ -146,3 +146,30 @@ def test_topic_stream_keeps_stored_alerts_and_unique_ids(spark):
     stored = tables.alerts(spark, root)
     kept = stored.join(streamed, "id", "left_anti")
     assert kept.count() == 0
+
+
+def test_store_refuses_a_second_checkpoint(spark):
+    import pytest
+    work = tempfile.mkdtemp(prefix="bind-")
+    store = AlertStore(spark, f"{work}/alerts")
+    store.bind_checkpoint(f"{work}/checkpoint-a")
+    store.bind_checkpoint(f"{work}/checkpoint-a")
+    with pytest.raises(ValueError):
+        store.bind_checkpoint(f"{work}/checkpoint-b")
+
+
+def test_periodic_compaction_keeps_the_table(spark):
+    root = data_dir("sf0.001")
+    files = _split_transfers(spark, root, 3)
+    src = tempfile.mkdtemp(prefix="src-")
+    for i, f in enumerate(files):
+        shutil.copy(f, f"{src}/piece-{i}.parquet")
+    plain, compacting = tempfile.mkdtemp(prefix="plain-"), tempfile.mkdtemp(prefix="compact-")
+    first = _run(spark, root, plain)
+    first.compact_every = None
+    run_to_end(sources.transfer_file_stream(spark, src, 1), first, f"{plain}/checkpoint")
+    second = _run(spark, root, compacting)
+    second.compact_every = 1
+    run_to_end(sources.transfer_file_stream(spark, src, 1), second, f"{compacting}/checkpoint")
+    assert len(second.store.versions()) > 1
+    assert _kept_ids(second.store.read()) == _kept_ids(first.store.read())

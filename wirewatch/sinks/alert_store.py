@@ -78,6 +78,31 @@ class AlertStore:
         finally:
             out.close()
 
+    def bind_checkpoint(self, checkpoint: str) -> None:
+        """Tie this store to one stream checkpoint; refuse a different one later.
+
+        Micro-batch epochs restart with a new checkpoint, so its deltas would replace
+        those of the old stream. The first binding is recorded next to the table.
+        """
+        marker = f"{self.root}/_CHECKPOINT"
+        if self._exists(marker):
+            stream = self._fs.open(self._path(marker))
+            try:
+                jvm = self.spark.sparkContext._jvm
+                bound = jvm.java.io.BufferedReader(
+                    jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+            finally:
+                stream.close()
+            if bound != checkpoint:
+                raise ValueError(f"alert store {self.root} belongs to checkpoint {bound}, "
+                                 f"not {checkpoint}")
+            return
+        out = self._fs.create(self._path(marker), False)
+        try:
+            out.write(bytearray(checkpoint.encode("utf-8")))
+        finally:
+            out.close()
+
     # -- table ------------------------------------------------------------------------
     def exists(self) -> bool:
         return bool(self.versions())

@@ -48,6 +48,9 @@ class ScreeningRun:
     threshold: float = DEFAULT_THRESHOLD
     chunk_size: int = archive_ops.CHUNK_SIZE
     feed: FeedPublisher | None = None
+    # Fold the accumulated deltas into a new table version every this many epochs, so
+    # reading the table never merges an unbounded number of deltas.
+    compact_every: int | None = 100
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         self.process(batch, epoch)
@@ -75,6 +78,8 @@ class ScreeningRun:
                 self.store.write_delta(epoch, alert_ops.first_per_id(ranked))
                 if self.feed is not None:
                     self.feed.after_batch(epoch)
+                if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
+                    self.store.compact()
             passed = cleared(screened)
             if not passed.isEmpty():
                 per_batch = passed.withColumns({
@@ -93,6 +98,7 @@ def start_stream(source: DataFrame, run: ScreeningRun, checkpoint: str,
     `current_timestamp()` evaluated in the stream is the micro-batch's logged time, so a
     replayed batch gets the same clock it had the first time.
     """
+    run.store.bind_checkpoint(checkpoint)
     stamped = source.withColumn(CLOCK, F.current_timestamp())
     writer = (stamped.writeStream
               .foreachBatch(run)
