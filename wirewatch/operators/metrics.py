@@ -108,12 +108,15 @@ def rate(samples: DataFrame, last_us: Column, range_s: int = RANGE_S,
         "eval_ts", *SERIES, "ts", "value",
         F.when(prev_v.isNull(), F.lit(0.0))
          .when(F.col("value") >= prev_v, F.col("value") - prev_v)
-         .otherwise(F.col("value")).alias("_step"))
+         .otherwise(F.col("value")).alias("_step"),
+        F.when(prev_v.isNull(), F.col("value")).alias("_first"))
+    # Every aggregate here has a fixed-width buffer, so Spark hash-aggregates (the first
+    # sample's value comes from the window: it is the row with no predecessor).
     grouped = stepped.groupBy("eval_ts", *SERIES).agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("_step").alias("increase"),
         F.min("ts").alias("t_first"), F.max("ts").alias("t_last"),
-        F.min_by("value", F.struct("ts", "value")).alias("v_first"))
+        F.max("_first").alias("v_first"))
     return _extrapolated(grouped, range_s)
 
 
@@ -158,16 +161,18 @@ def count_by(vector: DataFrame, *label_names: str, active_only: bool = False) ->
 def with_previous(samples: DataFrame, bucket_s: int = 3600) -> DataFrame:
     """Add `prev_ts` and `prev_value`: the series' previous sample in (ts, value) order.
 
-    Samples are numbered within (series, hour); the first sample of an hour takes the last
-    sample of the series' previous non-empty hour from a table with one row per
-    (series, hour). No window ever holds a whole series.
+    Samples are ordered within (series, hour); the first sample of an hour takes the last
+    sample of the series' previous non-empty hour (the row of that window with no
+    successor) from a table with one row per (series, hour). No window ever holds a whole
+    series.
     """
     keyed = distinct_samples(samples).withColumn(
         "_bucket", F.floor(F.unix_seconds("ts") / F.lit(bucket_s)))
     order = F.struct("ts", "value")
     inside = Window.partitionBy(*SERIES, "_bucket").orderBy("ts", "value")
-    local = keyed.withColumn("_prev", F.lag(order).over(inside))
-    lasts = keyed.groupBy(*SERIES, "_bucket").agg(F.max_by(order, order).alias("_last"))
+    local = keyed.withColumns({"_prev": F.lag(order).over(inside),
+                               "_is_last": F.lead("ts").over(inside).isNull()})
+    lasts = local.where(F.col("_is_last")).select(*SERIES, "_bucket", order.alias("_last"))
     carry = lasts.select(
         *SERIES, "_bucket",
         F.lag("_last").over(Window.partitionBy(*SERIES).orderBy("_bucket")).alias("_carry"))
