@@ -125,6 +125,26 @@ def watchlist_hits(screened: DataFrame, watchlist: Dimension) -> DataFrame:
         "suspicious_amount_usd")
 
 
+def watchlist_exposure_by_day(screened: DataFrame, watchlist: Dimension) -> DataFrame:
+    """Per UTC day and watchlist code: transfers to it, suspicious count and value.
+
+    A code no transfer matched appears once, with a null day and zero counts, so the
+    report always lists the whole watchlist without pairing every code with every day.
+    """
+    per_day = screened.where(F.col("on_watchlist")).groupBy(
+        F.to_date("ingest_ts").alias("day"), "creditor_country").agg(
+        F.count(F.lit(1)).alias("transfers"),
+        _count_if(F.col("is_suspicious")).alias("suspicious"),
+        F.sum(F.when(F.col("is_suspicious"), F.col("amount_usd"))).alias("suspicious_amount_usd"))
+    codes = watchlist.df.select("code")
+    joined = codes.join(per_day, codes["code"] == per_day["creditor_country"], "left")
+    return joined.select(
+        "day", "code",
+        F.coalesce(F.col("transfers"), F.lit(0)).alias("transfers"),
+        F.coalesce(F.col("suspicious"), F.lit(0)).alias("suspicious"),
+        "suspicious_amount_usd")
+
+
 def strip_whitespace(text: Column) -> Column:
     return F.regexp_replace(text, f"^{WHITESPACE_RUN}|{WHITESPACE_RUN}$", "")
 

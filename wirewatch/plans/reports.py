@@ -157,6 +157,27 @@ GROUP BY 1
 """
 
 
+def watchlist_exposure_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and watchlist code: transfers, suspicious count and value."""
+    prepare(spark)
+    codes = watchlist(spark, root)
+    screened = screen_transfers(tables.transfers(spark, root), codes)
+    return ops.watchlist_exposure_by_day(screened, codes)
+
+
+WATCHLIST_EXPOSURE_BY_DAY_SQL = SCREENED_TRANSFERS + """
+, per_day AS (
+  SELECT CAST(ingest_utc AS DATE) AS day, cc_norm, count(*) AS transfers,
+         count(*) FILTER (WHERE is_suspicious) AS suspicious,
+         sum(amount_usd) FILTER (WHERE is_suspicious) AS suspicious_amount_usd
+  FROM screened WHERE on_watchlist GROUP BY 1, 2
+)
+SELECT p.day, c.code, coalesce(p.transfers, 0) AS transfers,
+       coalesce(p.suspicious, 0) AS suspicious, p.suspicious_amount_usd
+FROM codes c LEFT JOIN per_day p ON p.cc_norm = c.code
+"""
+
+
 def unmatched_country_variants(spark: SparkSession, root: str) -> DataFrame:
     """Large cleared transfers that match the watchlist once white space is removed."""
     prepare(spark)
