@@ -40,8 +40,8 @@ def backfill_ids(suspicious: DataFrame, namespace: Column | None = None) -> Data
     namespace = F.lit("batch") if namespace is None else namespace
     keeps = suspicious.where(usable_id(F.col("id"))).withColumn("alert_id", F.col("id"))
     lacking = suspicious.where(~usable_id(F.col("id")))
-    expanded = expand_copies(count_copies(lacking, key=["batch_id", "src_partition",
-                                                         "src_offset"]))
+    position = ["batch_id", "src_partition", "src_offset"]
+    expanded = expand_copies(count_copies(lacking, key=position), spread_by=position)
     fresh = expanded.withColumn(
         "alert_id",
         fresh_alert_id(namespace, F.col("src_partition"), F.col("src_offset"),

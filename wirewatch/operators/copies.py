@@ -34,9 +34,14 @@ def count_copies(df: DataFrame, key: list[str] | None = None,
 
 
 def expand_copies(counted: DataFrame, copies: str = "_copies", index: str = "_copy_no",
-                  block: int = EXPAND_BLOCK) -> DataFrame:
-    """One row per copy again, numbered 0 .. copies-1 in `index`; `copies` is kept."""
+                  block: int = EXPAND_BLOCK, spread_by: list[str] | None = None) -> DataFrame:
+    """One row per copy again, numbered 0 .. copies-1 in `index`; `copies` is kept.
+
+    `spread_by` names columns that identify a group (all columns by default); blocks of
+    one large group are spread over tasks by hashing them with the block number.
+    """
     columns = counted.columns
+    spread_by = spread_by or columns
     small = counted.where(F.col(copies) <= F.lit(block)).select(
         *columns, F.explode(F.sequence(F.lit(0).cast("bigint"),
                                        F.col(copies).cast("bigint") - 1)).alias(index))
@@ -44,7 +49,7 @@ def expand_copies(counted: DataFrame, copies: str = "_copies", index: str = "_co
     blocks = big.select(*columns, F.explode(F.sequence(
         F.lit(0).cast("bigint"),
         F.ceil(F.col(copies) / F.lit(block)).cast("bigint") - 1)).alias("_copy_block"))
-    spread = blocks.repartition(F.xxhash64(*[F.col(c) for c in columns], F.col("_copy_block")))
+    spread = blocks.repartition(F.xxhash64(*[F.col(c) for c in spread_by], F.col("_copy_block")))
     first = F.col("_copy_block") * F.lit(block)
     last = F.least(first + F.lit(block), F.col(copies).cast("bigint")) - 1
     large = spread.select(*columns, F.explode(F.sequence(first, last)).alias(index))
