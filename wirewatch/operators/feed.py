@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirewatch.functions.money import money_text
-from wirewatch.operators.alerts import arrival, merge_ranked, ranked_rows
+from wirewatch.operators.alerts import arrival, first_per_id, merge_ranked, ranked_rows
 from wirewatch.schemas import ALERT_COLUMNS
 
 DEFAULT_FEED_SIZE = 100
@@ -34,16 +34,16 @@ def latest_after_merge(stored: DataFrame, new_alerts: DataFrame,
 
     After a merge an id's key is the larger of its stored and new clocks, so an id in the
     merged feed is either in the stored table's top `size` or among the top `size` ids of
-    the new alerts alone. Only those (at most 2 x `size`) candidate ids are merged: their
-    ids are gathered on the driver (bounded by the feed size) and pushed into the scans as
-    an IN filter. Neither table is shuffled whole.
+    the new alerts alone. Only those candidates (at most 2 x `size` ids, a bound set by the
+    two limits, so they are broadcast) are merged. New alerts are collapsed per id once and
+    both the top list and the merge read that result, so the facts are scanned once.
     """
+    new_first = first_per_id(ranked_rows(new_alerts, arrival(), 1))
     stored_top = stored.select("id", "ts_utc").orderBy(*feed_order()).limit(size)
-    new_keys = new_alerts.groupBy("id").agg(F.max("ts_utc").alias("ts_utc"))
-    new_top = new_keys.orderBy(*feed_order()).limit(size)
-    ids = sorted({r.id for r in stored_top.unionByName(new_top).collect()})
-    rows = ranked_rows(stored.where(F.col("id").isin(ids)), None, 0).unionByName(
-        ranked_rows(new_alerts.where(F.col("id").isin(ids)), arrival(), 1))
+    new_top = new_first.select("id", "ts_utc").orderBy(*feed_order()).limit(size)
+    candidates = F.broadcast(stored_top.select("id").union(new_top.select("id")).distinct())
+    rows = ranked_rows(stored, None, 0).join(candidates, "id", "left_semi").unionByName(
+        new_first.join(candidates, "id", "left_semi").select("id", "ts_utc", "_row", "_arrival"))
     return latest_alerts(merge_ranked(rows), size)
 
 
