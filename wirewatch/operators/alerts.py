@@ -32,21 +32,19 @@ def backfill_ids(suspicious: DataFrame, namespace: Column | None = None) -> Data
     """Add `alert_id`: the id when usable, else a fresh UUID-shaped id per row.
 
     Exact copies of a row (same source position) must still get distinct ids. Copies are
-    identical, so they are counted rather than ranked: the rows needing an id are counted
-    by source position, then expanded again with a copy number that feeds the id (see
-    `copies`).
-    `namespace` separates runs whose positions may repeat (a stream's epoch).
+    identical, so they are counted rather than ranked: rows are counted by source
+    position, then expanded again with a copy number that feeds a fresh id where one is
+    needed (see `copies`). One pass over the input; `namespace` separates runs whose
+    positions may repeat (a stream's epoch).
     """
     namespace = F.lit("batch") if namespace is None else namespace
-    keeps = suspicious.where(usable_id(F.col("id"))).withColumn("alert_id", F.col("id"))
-    lacking = suspicious.where(~usable_id(F.col("id")))
     position = ["batch_id", "src_partition", "src_offset"]
-    expanded = expand_copies(count_copies(lacking, key=position), spread_by=position)
-    fresh = expanded.withColumn(
-        "alert_id",
-        fresh_alert_id(namespace, F.col("src_partition"), F.col("src_offset"),
-                       F.col("_copy_no"))).drop("_copies", "_copy_no")
-    return keeps.unionByName(fresh)
+    expanded = expand_copies(count_copies(suspicious, key=position), spread_by=position)
+    fresh = fresh_alert_id(namespace, F.col("src_partition"), F.col("src_offset"),
+                           F.col("_copy_no"))
+    return (expanded
+            .withColumn("alert_id", F.when(usable_id(F.col("id")), F.col("id")).otherwise(fresh))
+            .drop("_copies", "_copy_no"))
 
 
 def assign_agents(alerts: DataFrame, roster: Dimension) -> DataFrame:
