@@ -91,9 +91,9 @@ FROM screened WHERE is_suspicious GROUP BY 1, 2
 """
 
 
-def top_creditor_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 creditor accounts receiving the most suspicious value."""
-    return ops.top_creditor_accounts(screened_transfers(spark, root))
+def top_creditor_accounts(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The 20 (`k`) creditor accounts receiving the most suspicious value."""
+    return ops.top_creditor_accounts(screened_transfers(spark, root), k)
 
 
 TOP_CREDITOR_ACCOUNTS_SQL = SCREENED_TRANSFERS + """
@@ -122,10 +122,10 @@ SELECT *, amount_usd / sum(amount_usd) OVER () AS share FROM grouped
 """
 
 
-def creditor_concentration(spark: SparkSession, root: str) -> DataFrame:
-    """The ten creditor accounts receiving the most transfers, with their share."""
+def creditor_concentration(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ten (`k`) creditor accounts receiving the most transfers, with their share."""
     prepare(spark)
-    return ops.creditor_concentration(tables.transfers(spark, root))
+    return ops.creditor_concentration(tables.transfers(spark, root), k)
 
 
 CREDITOR_CONCENTRATION_SQL = """

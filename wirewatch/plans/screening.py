@@ -258,22 +258,25 @@ def load_watchlist(spark: SparkSession, root: str) -> DataFrame:
     return watchlist(spark, root).df
 
 
-def latest_alerts(spark: SparkSession, root: str) -> DataFrame:
-    """The feed: the 100 most recently touched stored alerts, ranked."""
+def latest_alerts(spark: SparkSession, root: str,
+                  size: int = feed_ops.DEFAULT_FEED_SIZE) -> DataFrame:
+    """The feed: the 100 (`size`) most recently touched stored alerts, ranked."""
     prepare(spark)
-    return feed_ops.latest_alerts(tables.alerts(spark, root))
+    return feed_ops.latest_alerts(tables.alerts(spark, root), size)
 
 
-def alert_report(spark: SparkSession, root: str) -> DataFrame:
+def alert_report(spark: SparkSession, root: str,
+                 size: int = feed_ops.DEFAULT_FEED_SIZE) -> DataFrame:
     """The feed's alerts as display strings."""
     prepare(spark)
-    return feed_ops.alert_report(feed_ops.latest_alerts(tables.alerts(spark, root)))
+    return feed_ops.alert_report(feed_ops.latest_alerts(tables.alerts(spark, root), size))
 
 
-def screen_transfers_feed(spark: SparkSession, root: str) -> DataFrame:
+def screen_transfers_feed(spark: SparkSession, root: str,
+                          size: int = feed_ops.DEFAULT_FEED_SIZE) -> DataFrame:
     """Which are the 100 latest suspicious transfers, and who reviews each?
 
     Screens every landed transfer and returns the feed of the stored table merged with the
     new alerts, without writing anything. Only the ids that can reach the feed are merged.
     """
-    return feed_ops.latest_after_merge(tables.alerts(spark, root), _alerts(spark, root))
+    return feed_ops.latest_after_merge(tables.alerts(spark, root), _alerts(spark, root), size)
