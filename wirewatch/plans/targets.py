@@ -72,3 +72,20 @@ SELECT target_id,
                                        {{'name': '__address__', 'value': address}}) END) AS labels
 FROM rewritten
 """
+
+POD_LABELS_COPIED_SQL = f"""
+WITH copied AS (
+  SELECT target_id, labels,
+         list_transform(
+           list_filter(labels, lambda x: regexp_full_match(x.name, '{ops.POD_LABEL_PATTERN}')),
+           lambda x: {{'name': regexp_replace(x.name, '^(?:{ops.POD_LABEL_PATTERN})$', '\\1'),
+                       'value': x.value}}) AS copies
+  FROM scrape_targets
+)
+SELECT target_id,
+       list_sort(list_concat(
+         list_filter(labels, lambda x: NOT list_contains(list_transform(copies, lambda c: c.name),
+                                                         x.name)),
+         copies)) AS labels
+FROM copied
+"""
