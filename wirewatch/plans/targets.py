@@ -89,3 +89,66 @@ SELECT target_id,
          copies)) AS labels
 FROM copied
 """
+
+
+def _lab(column: str, name: str) -> str:
+    return f"coalesce(list_filter({column}, lambda x: x.name = '{name}')[1].value, '')"
+
+
+def _set_sql(column: str, name: str, value: str) -> str:
+    others = f"list_filter({column}, lambda x: x.name <> '{name}')"
+    return (f"list_sort(CASE WHEN ({value}) = '' THEN {others} ELSE "
+            f"list_append({others}, {{'name': '{name}', 'value': ({value})}}) END)")
+
+
+def _replace_sql(column: str, sources: list[str], pattern: str, replacement: str,
+                 target: str) -> str:
+    joined = " || ';' || ".join(_lab(column, name) for name in sources)
+    value = f"regexp_replace({joined}, '^(?:{pattern})$', '{replacement}')"
+    return (f"CASE WHEN regexp_full_match({joined}, '{pattern}') "
+            f"THEN {_set_sql(column, target, value)} ELSE list_sort({column}) END")
+
+
+def _pod_step(expression: str) -> str:
+    return f"CASE WHEN job = 'kubernetes-pods' THEN {expression} ELSE ls END"
+
+
+_STEPS = [
+    _pod_step(_replace_sql("ls", [ops.PATH_ANNOTATION], "(.+)", "\\1", "__metrics_path__")),
+    _pod_step(_replace_sql("ls", ["__address__", ops.PORT_ANNOTATION], ops.ADDRESS_PATTERN,
+                           "\\1:\\2", "__address__")),
+    _pod_step("list_sort(list_concat(list_filter(ls, lambda x: NOT list_contains("
+              "list_transform(copies, lambda c: c.name), x.name)), copies))"),
+    _pod_step(_replace_sql("ls", ["__meta_kubernetes_namespace"], "(.*)", "\\1", "namespace")),
+    _pod_step(_replace_sql("ls", ["__meta_kubernetes_pod_name"], "(.*)", "\\1", "pod")),
+    f"CASE WHEN {_lab('ls', 'instance')} = '' "
+    f"THEN {_set_sql('ls', 'instance', _lab('ls', '__address__'))} ELSE ls END",
+]
+
+
+def _relabel_sql() -> str:
+    start = _set_sql(_set_sql("labels", "job", "job"), "__metrics_path__", "'/metrics'")
+    keep = (f"CASE WHEN job = 'kubernetes-pods' "
+            f"THEN regexp_full_match({_lab('ls', ops.SCRAPE_ANNOTATION)}, 'true') "
+            f"WHEN job = 'node-exporter' "
+            f"THEN regexp_full_match({_lab('ls', '__meta_kubernetes_service_name')}, "
+            f"'node-exporter') ELSE true END")
+    copies = ("list_transform(list_filter(ls, lambda x: regexp_full_match(x.name, "
+              f"'{ops.POD_LABEL_PATTERN}')), lambda x: {{'name': regexp_replace(x.name, "
+              f"'^(?:{ops.POD_LABEL_PATTERN})$', '\\1'), 'value': x.value}})")
+    ctes = [f"s0 AS (SELECT target_id, job, {start} AS ls FROM scrape_targets)",
+            f"s1 AS (SELECT target_id, job, ls FROM s0 WHERE {keep})"]
+    for n, step in enumerate(_STEPS, start=2):
+        extra = f", {copies} AS copies" if n == 4 else ""
+        source = f"(SELECT *{extra} FROM s{n - 1})"
+        ctes.append(f"s{n} AS (SELECT target_id, job, {step} AS ls FROM {source})")
+    last = f"s{len(_STEPS) + 1}"
+    return ("WITH " + ",\n".join(ctes) + f"""
+SELECT target_id, {_lab('ls', 'job')} AS job, {_lab('ls', '__address__')} AS address,
+       {_lab('ls', '__metrics_path__')} AS metrics_path,
+       list_sort(list_filter(ls, lambda x: NOT starts_with(x.name, '__'))) AS labels
+FROM {last}
+""")
+
+
+FINAL_TARGETS_SQL = _relabel_sql()
