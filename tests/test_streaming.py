@@ -173,3 +173,12 @@ def test_periodic_compaction_keeps_the_table(spark):
     run_to_end(sources.transfer_file_stream(spark, src, 1), second, f"{compacting}/checkpoint")
     assert len(second.store.versions()) > 1
     assert _kept_ids(second.store.read()) == _kept_ids(first.store.read())
+
+
+def test_compaction_report(spark):
+    root = data_dir("sf0.001")
+    rows = runs.alert_store_compaction(spark, root).orderBy("version").collect()
+    assert [r.version for r in rows] == [0, 1]
+    assert rows[0].rows == tables.alerts(spark, root).count()
+    assert rows[1].rows == runs.stream_alerts(spark, root).count()
+    assert all(r.content_unchanged for r in rows)

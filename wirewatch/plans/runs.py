@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wirewatch.operators import alerts as alert_ops
 from wirewatch.operators import messages as message_ops
@@ -96,6 +97,24 @@ def stream_archive(spark: SparkSession, root: str) -> DataFrame:
         "archive_day", "object_name", "line_no", "line")
 
 
+def alert_store_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed transfers into a store, fold its deltas, report every version.
+
+    One row per table version (version, last epoch covered, rows), each carrying
+    `content_unchanged`: whether the folded table equals the merged view it replaced.
+    """
+    outputs = Outputs(work_root(spark, "compaction"))
+    run = _run(spark, root, outputs)
+    run.compact_every = None
+    source = sources.transfer_file_stream(spark, tables.table_path(root, "transfers"))
+    run_to_end(source, run, outputs.checkpoint)
+    before = run.store.read()
+    run.store.compact()
+    after = run.store.read()
+    unchanged = before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
+    return run.store.version_report().withColumn("content_unchanged", F.lit(unchanged))
+
+
 def _topic_run(spark: SparkSession, root: str, outputs: Outputs, feed: bool) -> ScreeningRun:
     run = _run(spark, root, outputs, feed=feed)
     stream = sources.message_file_stream(spark, tables.table_path(root, "transfer_messages"))

@@ -165,3 +165,17 @@ class AlertStore:
         epochs = [int(e) for e in self._children(path, "epoch=") if e.lstrip("-").isdigit()]
         newest = max([covered, *epochs])
         return self.commit(self.read(), covers_epoch=newest)
+
+    def version_report(self) -> DataFrame:
+        """One row per committed version: version, last epoch it covers, rows it holds."""
+        parts = []
+        for version in self.versions():
+            snap = self.spark.read.schema(ALERT_SCHEMA).parquet(self._snapshot_dir(version))
+            parts.append(snap.select(
+                F.lit(version).cast("bigint").alias("version"),
+                F.lit(self._marker(version)["epoch"]).cast("bigint").alias("covers_epoch"),
+                F.count(F.lit(1)).alias("rows")))
+        report = parts[0]
+        for part in parts[1:]:
+            report = report.unionByName(part)
+        return report
