@@ -93,23 +93,23 @@ def feed_changes(spark: SparkSession, stored: DataFrame, touches: DataFrame, wor
         touches.join(versions, touches["batch_id"] == versions["version"])
         .select("idx", "id", "ts_utc")
         .unionByName(stored.select(F.lit(0).cast("bigint").alias("idx"), "id", "ts_utc")))
-    held = _materialize(first_top_per_version(per_version, size, partitions).drop("rank"),
+    held = _materialize(first_top_per_version(per_version, size, partitions),
                         f"{work_dir}/round-0")
     count = versions.count()
     span, round_no = 1, 1
     while span < count:
-        shifted = [held]
+        shifted = [held.select("idx", "id", "ts_utc")]
         for step in range(1, RADIX):
             earlier = held.select((F.col("idx") + F.lit(step * span)).alias("idx"), "id", "ts_utc")
             shifted.append(earlier.where(F.col("idx") < F.lit(count)))
         merged = shifted[0]
         for part in shifted[1:]:
             merged = merged.unionByName(part)
-        held = _materialize(top_per_version(merged, size, partitions).drop("rank"),
+        held = _materialize(top_per_version(merged, size, partitions),
                             f"{work_dir}/round-{round_no}")
         span, round_no = span * RADIX, round_no + 1
 
-    final = top_per_version(held, size, partitions)
+    final = held
     digests = final.groupBy("idx").agg(F.md5(F.to_json(F.array_sort(F.collect_list(
         F.struct("rank", "id", "ts_utc"))))).alias("digest"))
     all_versions = versions.join(digests, "idx", "left")
