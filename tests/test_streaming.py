@@ -182,3 +182,34 @@ def test_compaction_report(spark):
     assert rows[0].rows == tables.alerts(spark, root).count()
     assert rows[1].rows == runs.stream_alerts(spark, root).count()
     assert all(r.content_unchanged for r in rows)
+
+
+def test_live_feed_ends_at_the_final_table(spark):
+    from wirewatch.operators.feed import latest_alerts
+    root = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="live-")
+    outputs = runs.Outputs(work)
+    run = runs._topic_run(spark, root, outputs, feed=True)
+    published = run.feed.published()
+    last = published.agg(F.max("version")).first()[0]
+    got = [(r["rank"], r.id, r.ts_utc) for r in
+           published.where(F.col("version") == last).orderBy("rank").collect()]
+    want = [(r["rank"], r.id, r.ts_utc) for r in
+            latest_alerts(run.store.read()).orderBy("rank").collect()]
+    assert got == want
+
+
+def test_topic_stream_equals_batch_merge_of_decoded_messages(spark):
+    from wirewatch.operators import alerts as alert_ops
+    from wirewatch.operators import messages as message_ops
+    from wirewatch.operators.screening import screen_transfers, suspicious
+    from wirewatch.plans.common import roster
+    root = data_dir("sf0.001")
+    streamed = runs.screen_transfer_stream(spark, root)
+    decoded = message_ops.decode(tables.transfer_messages(spark, root)).select(
+        *message_ops.DECODED_COLUMNS).withColumn("batch_id", F.lit(0).cast("bigint"))
+    flagged = suspicious(screen_transfers(decoded, watchlist(spark, root)))
+    merged = alert_ops.upsert(tables.alerts(spark, root),
+                              alert_ops.build_alerts(flagged, roster(spark, root)))
+    assert streamed.count() == merged.count()
+    assert _kept_ids(streamed) == _kept_ids(merged)
