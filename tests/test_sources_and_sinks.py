@@ -115,3 +115,11 @@ def test_feed_publishes_only_changes(spark):
     assert latest[:2] == sorted(oldest) and latest[2:] == top[:3]
     touch(2, [top[4]], "1990-01-01 00:00:00")
     assert sorted({r.version for r in feed.published().collect()}) == [-1, 1]
+
+
+def test_watchlist_snapshot_ignores_later_source_changes(spark):
+    path = tempfile.mkdtemp(prefix="watchlist-") + "/codes"
+    spark.createDataFrame([("KY",), ("bs",)], "code string").write.parquet(path)
+    dim = load_watchlist(spark, lambda: spark.read.parquet(path))
+    spark.createDataFrame([("FR",)], "code string").write.mode("overwrite").parquet(path)
+    assert sorted(r.code for r in dim.df.collect()) == ["BS", "KY"]
