@@ -213,3 +213,22 @@ def test_topic_stream_equals_batch_merge_of_decoded_messages(spark):
                               alert_ops.build_alerts(flagged, roster(spark, root)))
     assert streamed.count() == merged.count()
     assert _kept_ids(streamed) == _kept_ids(merged)
+
+
+def test_roster_is_read_for_each_batch_with_alerts(spark):
+    from wirewatch.operators.screening import screen_transfers
+    root = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="roster-")
+    run = _run(spark, root, work)
+    reads = []
+    run.read_roster = lambda: reads.append(1) or tables.read_table(spark, root, "agents")
+    clock = F.lit("2026-06-01 12:00:00").cast("timestamp")
+    transfers = tables.transfers(spark, root)
+    flags = screen_transfers(transfers, watchlist(spark, root)).select(
+        "src_partition", "src_offset", "is_suspicious").distinct()
+    quiet = transfers.join(flags.where(~F.col("is_suspicious")),
+                           ["src_partition", "src_offset"], "left_semi")
+    run.process(transfers, 0, clock)
+    run.process(transfers, 1, clock)
+    run.process(quiet, 2, clock)
+    assert len(reads) == 2
