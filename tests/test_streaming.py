@@ -232,3 +232,37 @@ def test_roster_is_read_for_each_batch_with_alerts(spark):
     run.process(transfers, 1, clock)
     run.process(quiet, 2, clock)
     assert len(reads) == 2
+
+
+def test_failure_between_the_two_writes_then_restart(spark, monkeypatch):
+    import pytest
+    from wirewatch.streaming import screening as stream_module
+    root = data_dir("sf0.001")
+    files = _split_transfers(spark, root, 3)
+    src = tempfile.mkdtemp(prefix="src-")
+    for i, f in enumerate(files):
+        shutil.copy(f, f"{src}/piece-{i}.parquet")
+    clean = tempfile.mkdtemp(prefix="clean-")
+    reference = _run(spark, root, clean)
+    run_to_end(sources.transfer_file_stream(spark, src, 1), reference, f"{clean}/checkpoint")
+
+    crashed = tempfile.mkdtemp(prefix="crash-")
+    real_write = stream_module.write_objects
+    calls = []
+
+    def failing_write(objects, folder):
+        calls.append(folder)
+        if folder.endswith("epoch=1") and len(calls) == 2:
+            raise RuntimeError("storage unavailable")
+        real_write(objects, folder)
+
+    monkeypatch.setattr(stream_module, "write_objects", failing_write)
+    first = _run(spark, root, crashed)
+    with pytest.raises(Exception):
+        run_to_end(sources.transfer_file_stream(spark, src, 1), first, f"{crashed}/checkpoint")
+    second = _run(spark, root, crashed)
+    run_to_end(sources.transfer_file_stream(spark, src, 1), second, f"{crashed}/checkpoint")
+
+    assert _kept_ids(second.store.read()) == _kept_ids(reference.store.read())
+    assert second.store.read().count() == reference.store.read().count()
+    assert _lines(spark, crashed) == _lines(spark, clean)
