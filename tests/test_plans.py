@@ -55,3 +55,22 @@ def test_metric_windows_are_partitioned(spark):
     singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
     assert all("HashAggregate(keys=[]" in lines[i + 1] for i in singles)
     assert any("hashpartitioning(eval_ts" in line for line in lines)
+
+
+def _jobs():
+    import inspect
+    from wirewatch.plans import dimensions
+    found = []
+    for module in (screening, reports, messages, archive, metrics, targets, dimensions):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(fn).parameters)
+            if (fn.__module__ == module.__name__ and not name.startswith("_")
+                    and params[:2] == ["spark", "root"]):
+                found.append(fn)
+    return found
+
+
+@pytest.mark.parametrize("job", _jobs(), ids=lambda j: j.__name__)
+def test_no_cross_or_nested_loop_join(spark, job):
+    text = plan_text(job(spark, data_dir("sf0.001")))
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
