@@ -74,3 +74,9 @@ def _jobs():
 def test_no_cross_or_nested_loop_join(spark, job):
     text = plan_text(job(spark, data_dir("sf0.001")))
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("job", _jobs(), ids=lambda j: j.__name__)
+def test_no_python_evaluation_in_any_job(spark, job):
+    text = plan_text(job(spark, data_dir("sf0.001")))
+    assert not any(node in text for node in PYTHON_NODES)
