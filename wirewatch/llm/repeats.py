@@ -8,9 +8,9 @@ digit on, and each pass settles or drops all it can:
    anchor. Equal windows hold it at the same place. Neighbouring windows mostly share it, so
    one row stands for a run of some 36 suffixes. Runs with an anchor of their own leave.
 2. Runs whose whole stretch of text is equal are copies: all but the first are removed.
-3. What is left lies across the edge of a repeat. Each further pass halves these runs, which
-   lengthens the text common to a run's windows, the next digits. After the last pass a run
-   is one suffix, and equal groups are exactly the repeated windows.
+3. What is left lies across the edge of a repeat. Each further pass cuts these runs shorter,
+   which lengthens the text common to a run's windows, the next digits. After the last pass a
+   run is one suffix, and equal groups are exactly the repeated windows.
 """
 
 from __future__ import annotations
@@ -20,15 +20,19 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from wirewatch.llm.common import documents, stored
 
 DEPTH = 100
 ANCHOR = 20
+PIECE = 16
+EDGE_COLUMNS = ["doc_id", "version", "at", "low", "high", "near", "far", "digit", "left", "right"]
 GROUP_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 CODES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * 2 + 1
@@ -121,9 +125,9 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [pa.array(digit[kept].view(np.int64)), pa.array(stretch[kept].view(np.int64)),
              pa.concat_arrays(ids["doc_id"].chunks) if len(kept) else pa.array([], ids["doc_id"].type),
              pa.concat_arrays(ids["version"].chunks) if len(kept) else pa.array([], pa.int32()),
-             pa.array(start[kept].astype(np.int32)), pa.array(end[kept].astype(np.int32)),
-             pa.array(at[kept].astype(np.int32)), pa.array(known[kept])],
-            ["digit", "stretch", "doc_id", "version", "start", "end", "at", "known"])
+             pa.array(start[kept].astype(np.int32)), pa.array((end - start)[kept].astype(np.int32)),
+             pa.array((at - start)[kept].astype(np.int32)), pa.array(known[kept])],
+            ["digit", "stretch", "doc_id", "version", "start", "width", "lead", "known"])
 
 
 def _settled(rows: DataFrame, digit: list[str], whole: list[str]) -> DataFrame:
@@ -135,7 +139,7 @@ def _settled(rows: DataFrame, digit: list[str], whole: list[str]) -> DataFrame:
     by_digit = Window.partitionBy(*digit)
     by_whole = Window.partitionBy(*digit, *whole).orderBy(
         F.col("doc_id").asc_nulls_last(), "version", "start")
-    return (rows.withColumn("copy", F.col("known") | (F.row_number().over(by_whole) > 1))
+    return (rows.repartition(*[F.col(c) for c in digit]).withColumn("copy", F.col("known") | (F.row_number().over(by_whole) > 1))
             .withColumn("varied", F.min(F.struct(*whole)).over(by_digit)
                         != F.max(F.struct(*whole)).over(by_digit))
             .where("copy or varied").drop("varied"))
@@ -149,32 +153,75 @@ def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
                       & (F.col("version") == F.col("at_version")), how).drop("of", "at_version")
 
 
-def _halved(runs: DataFrame, length: int) -> DataFrame:
-    """Cut runs at multiples of `length` windows, counted leftwards from their anchor.
+def _spell_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut listed runs at multiples of 16 windows, counted leftwards from their anchor.
 
-    `near` and `far` are the distances from a run's last and first window to its anchor and
-    `stretch` is its text. `common` is the text that all windows of the whole piece share.
+    `near` and `far` are the distances from the last and first window of a piece to its anchor.
+    `digit` stands for the text that all windows of the whole piece share; `left` and `right`
+    are what this piece's own windows cover on either side of it.
     """
-    low, high = F.col("piece") * length, F.least(F.col("piece") * length + (length - 1),
-                                                 F.lit(DEPTH - ANCHOR))
-    pieces = runs.withColumn("piece", F.explode(F.sequence(
-        F.floor(F.col("near") / length).cast("int"), F.floor(F.col("far") / length).cast("int"))))
-    cut = pieces.select("doc_id", "version", "at", "piece", "stretch", F.col("far").alias("whole_far"),
-                        F.greatest("near", low).alias("near"), F.least("far", high).alias("far"),
-                        low.alias("low"), (DEPTH - high + low).alias("shared"))
-    return cut.select(
-        "doc_id", "version", "at", "piece", "near", "far", (F.col("at") - F.col("far")).alias("start"),
-        F.substring("stretch", F.col("whole_far") - F.col("far") + 1,
-                    F.col("far") - F.col("near") + DEPTH).alias("stretch"),
-        F.substring("stretch", F.col("whole_far") - F.col("low") + 1, F.col("shared")).alias("common"),
-        F.lit(False).alias("known"))
+    for batch in batches:
+        rows = []
+        for doc_id, version, packed, spans in zip(*(batch[c].to_pylist() for c in batch.schema.names)):
+            text = _unpacked(packed)
+            for span in spans:
+                at = span["at"]
+                first, last = at - span["start"], at - span["end"] + DEPTH
+                for low in range(last - last % PIECE, first + 1, PIECE):
+                    high = min(low + PIECE - 1, DEPTH - ANCHOR)
+                    near, far = max(last, low), min(first, high)
+                    rows.append((doc_id, version, at, low, high, near, far,
+                                 xxh3_128_digest(text[at - low:at - high + DEPTH]), text[at - far:at - low],
+                                 text[at - high + DEPTH:at - near + DEPTH]))
+                    if len(rows) == 50_000:
+                        yield _edge_rows(rows, batch.schema)
+                        rows = []
+        if rows:
+            yield _edge_rows(rows, batch.schema)
+
+
+def _edge_rows(rows: list[tuple], of: pa.Schema) -> pa.RecordBatch:
+    kinds = [of.field("doc_id").type, *[pa.int32()] * 6, *[pa.binary()] * 3]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], EDGE_COLUMNS)
+
+
+def _shorter(pieces: DataFrame, length: int) -> DataFrame:
+    """Cut pieces at multiples of `length`; what they come to share moves into the digit."""
+    low = F.col("cut") * length
+    high = F.least(low + (length - 1), F.col("high"))
+    near, far = F.greatest("near", low), F.least("far", high)
+    return pieces.withColumn("cut", F.explode(F.sequence(
+        F.floor(F.col("near") / length).cast("int"), F.floor(F.col("far") / length).cast("int")))).select(
+        "doc_id", "version", "at", low.alias("low"), high.alias("high"), near.alias("near"), far.alias("far"),
+        F.concat(F.substring("left", F.length("left") - (low - F.col("low")) + 1, low - F.col("low")), "digit",
+                 F.substring("right", F.lit(1), F.col("high") - high)).alias("digit"),
+        F.substring("left", F.col("far") - far + 1, far - low).alias("left"),
+        F.substring("right", F.col("high") - high + 1, high - near).alias("right"))
+
+
+def _pack(texts: DataFrame) -> DataFrame:
+    """Compress texts for the shuffles that bring them together with their spans."""
+
+    @F.pandas_udf("binary")
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        pressed = ZstdCompressor(level=3)
+        for batch in batches:
+            yield pd.Series([pressed.compress(t or b"") for t in batch], dtype=object)
+
+    return texts.select("doc_id", "version", pack("text").alias("text"))
+
+
+def _unpacked(packed: bytes) -> bytes:
+    return ZstdDecompressor().decompress(packed)
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         n_removed, n_spans, digests = [], [], []
-        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-            text, kept, at, count = text or b"", hashlib.sha256(), 0, 0
+        sizes = []
+        for packed, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
+            text, kept, at, count = _unpacked(packed), hashlib.sha256(), 0, 0
+            sizes.append(len(text))
             end, removed = -1, 0
             for span in sorted((s["start"], s["end"]) for s in spans or []):
                 if span[0] > end:
@@ -187,7 +234,7 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n_spans.append(count)
             digests.append(kept.hexdigest())
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], pa.array([len(t or b"") for t in batch["text"].to_pylist()], pa.int64()),
+            [batch["doc_id"], pa.array(sizes, pa.int64()),
              pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(digests, pa.string())],
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
@@ -201,25 +248,24 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """
     kind = dict(texts.dtypes)["doc_id"]
     runs = texts.mapInArrow(_find_runs, f"digit long, stretch long, doc_id {kind}, version int, "
-                                        "start int, end int, at int, known boolean")
-    # Spans already known as copies take part in no comparison: they stand alone.
-    first = stored(_settled(runs, ["digit"], ["stretch"]), "runs")
-    span = F.struct("start", "end").alias("span")
-    found = [first.where("copy").select("doc_id", "version", span)]
-    edges = _with_spans(texts, first.where("not copy").select(
+                                        "start int, width int, lead int, known boolean")
+    first = stored(_settled(runs, ["digit"], ["stretch"]).select(
+        "doc_id", "version", "copy", "start", (F.col("start") + F.col("width")).alias("end"),
+        (F.col("start") + F.col("lead")).alias("at")), "runs")
+    found = [first.where("copy").select("doc_id", "version", F.struct("start", "end").alias("span"))]
+    edges = _with_spans(_pack(texts), first.where("not copy").select(
         "doc_id", "version", F.struct("start", "end", "at").alias("span")), "inner")
-    left = edges.select("doc_id", "version", "text", F.explode("spans").alias("s")).select(
-        "doc_id", "version", F.col("s.at").alias("at"),
-        (F.col("s.at") - F.col("s.end") + DEPTH).alias("near"), (F.col("s.at") - F.col("s.start")).alias("far"),
-        F.substring("text", F.col("s.start") + 1, F.col("s.end") - F.col("s.start")).alias("stretch"))
-    length = 64
-    while length:
-        done = stored(_settled(_halved(left, length), ["piece", "common"], ["far", "stretch"]), "runs")
-        found.append(done.where("copy").select(
-            "doc_id", "version", F.struct("start", (F.col("at") - F.col("near") + DEPTH).alias("end"))
-            .alias("span")))
-        left = done.where("not copy")
-        length //= 2
+    left = edges.select("doc_id", "version", "text", "spans").mapInArrow(
+        _spell_out, f"doc_id {kind}, version int, at int, low int, high int, near int, far int, "
+                    "digit binary, left binary, right binary")
+    for length in (PIECE, 4, 1):
+        pieces = left if length == PIECE else _shorter(left, length)
+        done = stored(_settled(
+            pieces.withColumn("known", F.lit(False)).withColumn("start", F.col("at") - F.col("far")),
+            ["low", "digit"], ["near", "far", "left", "right"]), "pieces")
+        found.append(done.where("copy").select("doc_id", "version", F.struct(
+            "start", (F.col("at") - F.col("near") + DEPTH).alias("end")).alias("span")))
+        left = done.where("not copy").drop("copy", "known", "start")
     return reduce(DataFrame.unionByName, found)
 
 
@@ -233,7 +279,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.hash("text").alias("version"), F.col("text").cast("binary").alias("text"))
     kind = dict(docs.dtypes)["doc_id"]
-    return _with_spans(texts, repeated_spans(texts), "left").select("doc_id", "text", "spans").mapInArrow(
+    return _with_spans(_pack(texts), repeated_spans(texts), "left").select("doc_id", "text", "spans").mapInArrow(
         _cut_out, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
