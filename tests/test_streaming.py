@@ -175,13 +175,14 @@ def test_periodic_compaction_keeps_the_table(spark):
     assert _kept_ids(second.store.read()) == _kept_ids(first.store.read())
 
 
-def test_compaction_report(spark):
+def test_compaction_keeps_the_table(spark):
     root = data_dir("sf0.001")
-    rows = runs.alert_store_compaction(spark, root).orderBy("version").collect()
-    assert [r.version for r in rows] == [0, 1]
-    assert rows[0].rows == tables.alerts(spark, root).count()
-    assert rows[1].rows == runs.stream_alerts(spark, root).count()
-    assert all(r.content_unchanged for r in rows)
+    outputs = runs.Outputs(tempfile.mkdtemp(prefix="compaction-"))
+    store = runs._landed_stream(spark, root, outputs).store
+    before = store.read()
+    store.compact()
+    assert store.versions() == [0, 1]
+    assert store.read().exceptAll(before).isEmpty() and before.exceptAll(store.read()).isEmpty()
 
 
 def test_live_feed_ends_at_the_final_table(spark):

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 from wirewatch.schemas import TRANSFER_FIELDS, TRANSFER_SCHEMA
 
 _ONE_VALUE = T.ArrayType(T.StringType())
+_STRICT = {"allowSingleQuotes": "false"}
+# NaN and infinities where a JSON value may stand; the JSON reader takes them, variants don't.
+_NOT_A_NUMBER = r"([:\[,]\s*)[-+]?(?:NaN|INF|Infinity)\b"
 _DECODED = "_decoded"
 
 
@@ -28,12 +31,14 @@ def is_json_object(text: Column) -> Column:
     """True when `text` is exactly one JSON object, surrounded by JSON white space at most.
 
     Spark's JSON reader stops after the first value, so trailing text would go unnoticed.
-    Wrapping the payload in brackets turns trailing text into a syntax error (or a second
-    element), and the first non-blank character tells an object from other values.
+    As the only element of an array and as a member of an object, the payload is followed by
+    a different bracket each time, so no trailing text can close both. The first non-blank
+    character tells an object from other values.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ONE_VALUE)
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), _ONE_VALUE, _STRICT)
+    member = F.from_json(F.concat(F.lit('{"k":'), text, F.lit("}")), "k string", _STRICT)
     starts_as_object = F.ltrim(text, F.lit(" \t\n\r")).startswith("{")
-    return F.coalesce(starts_as_object & (F.size(wrapped) == 1), F.lit(False))
+    return F.coalesce(starts_as_object & (F.size(element) == 1) & member["k"].isNotNull(), F.lit(False))
 
 
 def _amount(decoded: Column, text: Column) -> Column:
@@ -43,10 +48,11 @@ def _amount(decoded: Column, text: Column) -> Column:
     when the JSON value was a number (an overflowing literal like 1e400).
     """
     amount = decoded["amount_usd"]
+    readable = F.regexp_replace(text, _NOT_A_NUMBER, "$1null")
     raw_type = F.schema_of_variant(
-        F.try_variant_get(F.try_parse_json(text), "$.amount_usd", "variant"))
-    infinite = F.abs(amount) == F.lit(float("inf"))
-    return F.when(~infinite | raw_type.isNull() | (raw_type != F.lit("STRING")), amount)
+        F.try_variant_get(F.try_parse_json(readable), "$.amount_usd", "variant"))
+    finite = F.abs(amount) != F.lit(float("inf"))
+    return F.when(finite, amount).when(raw_type.isNull() | (raw_type != F.lit("STRING")), amount)
 
 
 def decode(messages: DataFrame) -> DataFrame:
@@ -61,7 +67,7 @@ def decode(messages: DataFrame) -> DataFrame:
         "*",
         F.col("value").isNull().alias("is_tombstone"),
         is_json_object(F.col("_text")).alias("is_object"),
-        F.from_json(F.col("_text"), TRANSFER_SCHEMA).alias(_DECODED))
+        F.from_json(F.col("_text"), TRANSFER_SCHEMA, _STRICT).alias(_DECODED))
     fields = [F.when(F.col("is_object"), F.col(f"{_DECODED}.{name}")).alias(name)
               for name in TRANSFER_FIELDS[:-1]]
     amount = F.when(F.col("is_object"), _amount(F.col(_DECODED), F.col("_text")))
@@ -104,10 +110,11 @@ def decode_stats(decoded: DataFrame) -> DataFrame:
 def encode(transfers: DataFrame) -> DataFrame:
     """Unkeyed messages holding the nine fields as one JSON object each, values unchanged.
 
-    Null fields are left out and NaN is written as the string "NaN", both of which decode
-    back to the same values.
+    Null fields are left out, NaN is written as the string "NaN" and an infinite amount as a
+    number beyond the range of doubles; all decode back to the same values.
     """
-    body = F.to_json(F.struct(*[F.col(c) for c in TRANSFER_FIELDS]))
+    body = F.regexp_replace(F.to_json(F.struct(*[F.col(c) for c in TRANSFER_FIELDS])),
+                            r'"amount_usd":"(-?)Infinity"\}$', r'"amount_usd":$19e999}')
     return transfers.select(F.lit(None).cast("binary").alias("key"),
                             F.encode(body, "UTF-8").alias("value"))
 

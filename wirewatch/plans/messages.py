@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wirewatch.operators import messages as ops
 from wirewatch.plans.common import prepare
+from wirewatch.session import work_root
+from wirewatch.sinks.messages import publish_to_folder, publish_to_topic
 from wirewatch.sources import tables
 
 
@@ -41,10 +43,18 @@ GROUP BY value HAVING count(*) >= 2
 """
 
 
+def publish_transfers_to_topic(spark: SparkSession, root: str, brokers: str, topic: str) -> None:
+    """Replay every landed transfer to a Kafka topic; a failed send fails the job."""
+    prepare(spark)
+    publish_to_topic(ops.encode(tables.transfers(spark, root)), brokers, topic)
+
+
 def publish_transfers(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed transfer as an unkeyed JSON message, ready for the topic."""
+    """Publish every landed transfer as an unkeyed JSON message; the messages as published."""
     prepare(spark)
-    return ops.encode(tables.transfers(spark, root))
+    topic = work_root(spark, "topic")
+    publish_to_folder(ops.encode(tables.transfers(spark, root)), topic)
+    return spark.read.parquet(topic)
 
 
 # The payload as text with every non-ASCII byte masked as 'x'. Invalid UTF-8 can only sit

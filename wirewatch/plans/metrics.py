@@ -51,9 +51,11 @@ def metric_select(spark: SparkSession, root: str, metric: str = CPU,
     return ops.select_series(_samples(spark, root), metric, list(matchers))
 
 
-def metric_instant(spark: SparkSession, root: str, metric: str = MEMORY) -> DataFrame:
+def metric_instant(spark: SparkSession, root: str, metric: str = MEMORY,
+                   step_s: int = ops.STEP_S) -> DataFrame:
     """Each series' latest value at every evaluation time, five minutes back."""
-    return _vector(spark, root, metric, [], "instant")
+    samples = _samples(spark, root)
+    return ops.instant(ops.select_series(samples, metric, []), ops.last_eval_us(samples), step_s)
 
 
 def metric_rate(spark: SparkSession, root: str, metric: str = CPU) -> DataFrame:
@@ -153,9 +155,10 @@ def counter_resets(spark: SparkSession, root: str) -> DataFrame:
     return ops.counter_resets(_samples(spark, root))
 
 
-def scrape_gaps(spark: SparkSession, root: str) -> DataFrame:
+def scrape_gaps(spark: SparkSession, root: str,
+                interval_s: int = ops.SCRAPE_INTERVAL_S) -> DataFrame:
     """Missed scrapes: consecutive samples more than two intervals apart."""
-    return ops.scrape_gaps(_samples(spark, root))
+    return ops.scrape_gaps(_samples(spark, root), interval_s)
 
 
 # Expected results in DuckDB SQL. Samples are read in UTC; a series is the metric plus its

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wirewatch.functions.ids import usable_id
 from wirewatch.operators import reports as ops
 from wirewatch.operators.screening import DEFAULT_THRESHOLD, screen_transfers, suspicious
-from wirewatch.plans.common import prepare, screened_transfers, watchlist
+from wirewatch.plans.common import normalized_transfers, prepare, screened_transfers, watchlist
 from wirewatch.plans.screening import SCREENED_TRANSFERS
 from wirewatch.sources import tables
 
@@ -209,7 +209,7 @@ def distinct_creditor_accounts_approx(spark: SparkSession, root: str) -> DataFra
 
 def amount_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median, p90 and p99 amount per normalised creditor country."""
-    return ops.amount_quantiles(screened_transfers(spark, root))
+    return ops.amount_quantiles(normalized_transfers(spark, root))
 
 
 def alert_id_collisions(spark: SparkSession, root: str) -> DataFrame:
@@ -247,7 +247,7 @@ GROUP BY id HAVING count(DISTINCT (src_partition, src_offset)) >= 2
 
 def clock_fallback_report(spark: SparkSession, root: str) -> DataFrame:
     """Unreadable event-time values, with how often they occur."""
-    return ops.clock_fallbacks(screened_transfers(spark, root))
+    return ops.clock_fallbacks(normalized_transfers(spark, root))
 
 
 CLOCK_FALLBACK_REPORT_SQL = SCREENED_TRANSFERS + """

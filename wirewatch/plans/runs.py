@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wirewatch.operators import alerts as alert_ops
 from wirewatch.operators import messages as message_ops
@@ -24,7 +24,7 @@ from wirewatch.sinks.archive import read_lines
 from wirewatch.sources import tables
 from wirewatch.streaming import sources
 from wirewatch.streaming.feed import FeedPublisher
-from wirewatch.streaming.screening import ScreeningRun, batch_run, run_to_end
+from wirewatch.streaming.screening import ScreeningRun, batch_run, run_to_end, start_stream
 
 
 @dataclass
@@ -97,24 +97,6 @@ def stream_archive(spark: SparkSession, root: str) -> DataFrame:
         "archive_day", "object_name", "line_no", "line")
 
 
-def alert_store_compaction(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the landed transfers into a store, fold its deltas, report every version.
-
-    One row per table version (version, last epoch covered, rows), each carrying
-    `content_unchanged`: whether the folded table equals the merged view it replaced.
-    """
-    outputs = Outputs(work_root(spark, "compaction"))
-    run = _run(spark, root, outputs)
-    run.compact_every = None
-    source = sources.transfer_file_stream(spark, tables.table_path(root, "transfers"))
-    run_to_end(source, run, outputs.checkpoint)
-    before = run.store.read()
-    run.store.compact()
-    after = run.store.read()
-    unchanged = before.exceptAll(after).isEmpty() and after.exceptAll(before).isEmpty()
-    return run.store.version_report().withColumn("content_unchanged", F.lit(unchanged))
-
-
 def _topic_run(spark: SparkSession, root: str, outputs: Outputs, feed: bool) -> ScreeningRun:
     run = _run(spark, root, outputs, feed=feed)
     stream = sources.message_file_stream(spark, tables.table_path(root, "transfer_messages"))
@@ -122,6 +104,20 @@ def _topic_run(spark: SparkSession, root: str, outputs: Outputs, feed: bool) ->
     return run
 
 
+def screen_topic(spark: SparkSession, brokers: str, topic: str, root: str, output: str,
+                 starting: str = "latest", max_per_trigger: int = 1_000_000) -> StreamingQuery:
+    """Start the screening service on a Kafka topic and return its running query.
+
+    `root` holds the watchlist, roster and alert tables, `output` gets the alert store, the
+    archive, the live feed and the stream's checkpoint. Started again with the same `output`,
+    it goes on where it stopped.
+    """
+    outputs = Outputs(output)
+    run = _run(spark, root, outputs, feed=True)
+    stream = sources.topic_stream(spark, brokers, topic, starting, max_per_trigger)
+    return start_stream(_decoded_messages(stream), run, outputs.checkpoint)
+
+
 def screen_transfer_stream(spark: SparkSession, root: str) -> DataFrame:
     """Alert table after the streaming job has consumed the captured topic."""
     outputs = Outputs(work_root(spark, "topic-stream"))
@@ -156,13 +152,16 @@ def alert_feed_changes(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct feed snapshot when the landed batches are applied in batch_id order.
 
     Version -1 is the stored table's feed; each later version is a batch_id whose merge
-    changed the feed's (rank, id, ts_utc) list.
+    changed the feed's (rank, id, ts_utc) list. The snapshots are published in version order
+    and returned as published.
     """
     outputs = Outputs(work_root(spark, "feed-history"))
     flagged = suspicious(screened_transfers(spark, root))
     touches = alert_ops.build_alerts(flagged, None).select("batch_id", "id", "ts_utc")
     stored = tables.alerts(spark, root).select("id", "ts_utc")
-    return feed_changes(spark, stored, touches, outputs.root)
+    changes = feed_changes(spark, stored, touches, outputs.root)
+    changes.orderBy("version", "rank").write.parquet(outputs.feed)
+    return spark.read.parquet(outputs.feed)
 
 
 TOPIC_MESSAGES_SQL = """

@@ -16,7 +16,9 @@ from wirewatch.operators import alerts as alert_ops
 from wirewatch.operators import feed as feed_ops
 from wirewatch.operators import reports as report_ops
 from wirewatch.operators.screening import DEFAULT_THRESHOLD, cleared, suspicious
-from wirewatch.plans.common import prepare, roster, screened_transfers, watchlist
+from wirewatch.plans.common import normalized_transfers, prepare, roster, screened_transfers, watchlist
+from wirewatch.session import work_root
+from wirewatch.sinks.alert_store import AlertStore
 from wirewatch.sources import tables
 from wirewatch.sources.dimensions import Dimension, roster_names
 
@@ -150,13 +152,13 @@ ROUTED_COLUMNS = [
 
 def normalize_countries(spark: SparkSession, root: str) -> DataFrame:
     """Both country codes of every transfer, upper-cased, null as ''."""
-    return screened_transfers(spark, root).select(
+    return normalized_transfers(spark, root).select(
         "src_partition", "src_offset", "creditor_country", "debtor_country")
 
 
 def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
     """Every event time read under the accepted layouts, or the clock with a flag."""
-    return screened_transfers(spark, root).select(
+    return normalized_transfers(spark, root).select(
         "src_partition", "src_offset", "datetime", "datetime_norm", "is_fallback")
 
 
@@ -234,8 +236,11 @@ def alerts_first_wins(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alerts_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """The stored alert table after merging this run's alerts into it."""
-    return alert_ops.upsert(tables.alerts(spark, root), _alerts(spark, root))
+    """Merge this run's alerts into the stored table in one commit; the table read back."""
+    store = AlertStore(spark, work_root(spark, "alerts"))
+    store.create(seed=tables.alerts(spark, root))
+    store.commit(alert_ops.upsert(store.read(), _alerts(spark, root)))
+    return store.read()
 
 
 def roster_scan(spark: SparkSession, root: str) -> DataFrame:

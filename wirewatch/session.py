@@ -74,7 +74,8 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    """Whether the driver's process runs every task; a local-cluster master has executors."""
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def work_root(spark: SparkSession, purpose: str) -> str:

@@ -117,7 +117,9 @@ class AlertStore:
     def commit(self, table: DataFrame, covers_epoch: int | None = None) -> int:
         """Write `table` as the next snapshot; it becomes current once fully written."""
         current = self.versions()
-        version = current[-1] + 1 if current else 0
+        # A failed write leaves a folder without its marker; its number is never used again.
+        taken = [int(n) for n in self._children(f"{self.root}/snapshots", "v=") if n.isdigit()]
+        version = max(taken, default=-1) + 1
         if covers_epoch is None:
             covers_epoch = self._marker(current[-1])["epoch"] if current else -1
         (table.sortWithinPartitions("id")
@@ -144,9 +146,8 @@ class AlertStore:
     def deltas(self, after_epoch: int) -> DataFrame | None:
         path = f"{self.root}/deltas"
         epochs = [int(e) for e in self._children(path, "epoch=") if e.lstrip("-").isdigit()]
-        if not any(e > after_epoch for e in epochs):
-            return None
-        return self.spark.read.parquet(path).where(F.col("epoch") > F.lit(after_epoch))
+        newer = [f"{path}/epoch={e}" for e in epochs if e > after_epoch]
+        return self.spark.read.option("basePath", path).parquet(*newer) if newer else None
 
     def read(self) -> DataFrame:
         """The current table: newest snapshot merged with newer deltas."""
@@ -165,17 +166,3 @@ class AlertStore:
         epochs = [int(e) for e in self._children(path, "epoch=") if e.lstrip("-").isdigit()]
         newest = max([covered, *epochs])
         return self.commit(self.read(), covers_epoch=newest)
-
-    def version_report(self) -> DataFrame:
-        """One row per committed version: version, last epoch it covers, rows it holds."""
-        parts = []
-        for version in self.versions():
-            snap = self.spark.read.schema(ALERT_SCHEMA).parquet(self._snapshot_dir(version))
-            parts.append(snap.select(
-                F.lit(version).cast("bigint").alias("version"),
-                F.lit(self._marker(version)["epoch"]).cast("bigint").alias("covers_epoch"),
-                F.count(F.lit(1)).alias("rows")))
-        report = parts[0]
-        for part in parts[1:]:
-            report = report.unionByName(part)
-        return report

@@ -1,7 +1,7 @@
 """Dimension tables: the watchlist and the reviewer roster.
 
-Both are small and fixed in size, but nothing here takes that on trust: each load counts
-its rows, and a dimension is broadcast only when that count is under a bound. Above it,
+Both are small and fixed in size, but nothing here takes that on trust: each load measures
+its rows and bytes, and a dimension is broadcast only when its bytes are under a bound. Above it,
 the join falls back to a shuffled join that Catalyst and AQE plan.
 """
 
@@ -22,24 +22,33 @@ from wirewatch.session import checkpoint_dir
 
 log = logging.getLogger(__name__)
 
-# Rows below which a dimension is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Size up to which a dimension is shipped whole to every task.
+BROADCAST_BYTES = 32 << 20
+# What a row takes in memory beside the text of its values.
+ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A small table with a row count measured when it was loaded."""
+    """A small table with its rows and bytes, measured when it was loaded."""
 
     df: DataFrame
     rows: int
-    broadcast_limit: int = BROADCAST_ROW_LIMIT
+    size: int = 0
+    broadcast_bytes: int = BROADCAST_BYTES
 
     def for_join(self) -> DataFrame:
-        if self.rows <= self.broadcast_limit:
+        if self.size <= self.broadcast_bytes:
             return F.broadcast(self.df)
         return self.df
 
 
+def measured(df: DataFrame) -> Dimension:
+    text = F.coalesce(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.lit(0))
+    rows, size = df.agg(F.count(F.lit(1)), text).first()
+    return Dimension(df, rows, size + rows * ROW_BYTES)
+
+
 def snapshot(df: DataFrame) -> DataFrame:
     """Pin a dimension's contents for the rest of the run.
 
@@ -68,8 +77,7 @@ def load_with_retry(load: Callable[[], DataFrame], max_tries: int = 20, sleep_s:
     last_error: Exception | None = None
     for attempt in range(1, max_tries + 1):
         try:
-            df = snapshot(load())
-            return Dimension(df, df.count())
+            return measured(snapshot(load()))
         except Exception as error:  # the source may be down; any failure is retried
             last_error = error
             log.warning("dimension load failed (try %d of %d): %s", attempt, max_tries, error)
@@ -120,13 +128,10 @@ def roster_names(documents: DataFrame) -> DataFrame:
 def indexed_roster(documents: DataFrame) -> Dimension:
     """Roster with a dense zero-based `agent_idx`, ordered by document id.
 
-    The numbering window has no partition key, so the roster's size is measured first;
-    it is a dimension of a few rows, never a fact table.
+    The numbering window sorts all documents in one task, spilling if it must: a roster has a
+    row per reviewer, never per transfer.
     """
     names = roster_names(documents)
-    rows = names.count()
-    if rows > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"roster of {rows} documents is too large to index in one task")
     order = Window.orderBy(F.col("agent_id").asc_nulls_last(), "first", "last")
     indexed = names.withColumn("agent_idx", F.row_number().over(order) - 1)
-    return Dimension(indexed.select("agent_idx", "first", "last"), rows)
+    return measured(indexed.select("agent_idx", "first", "last"))

@@ -126,16 +126,8 @@ def batch_run(spark: SparkSession, transfers: DataFrame, run: ScreeningRun) -> D
     archive folder belongs to this input: a rerun on the same input replaces it whole.
     """
     screened = screen(normalize_transfers(transfers), run.watchlist, run.threshold)
-    screened = screened.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        flagged = suspicious(screened)
-        roster = indexed_roster(run.read_roster())
-        built = alert_ops.build_alerts(flagged, roster)
-        merged = alert_ops.upsert(run.store.read(), built)
-        run.store.commit(merged)
-        passed = cleared(screened)
-        lines = archive_ops.archive_lines(passed, run.chunk_size)
-        write_objects(archive_ops.archive_objects(lines), run.archive_root)
-    finally:
-        screened.unpersist()
+    built = alert_ops.build_alerts(suspicious(screened), indexed_roster(run.read_roster()))
+    run.store.commit(alert_ops.upsert(run.store.read(), built))
+    lines = archive_ops.archive_lines(cleared(screened), run.chunk_size)
+    write_objects(archive_ops.archive_objects(lines), run.archive_root)
     return run.store.read()
