@@ -21,6 +21,7 @@ from wirewatch.plans.common import prepare, watchlist
 from wirewatch.session import work_root
 from wirewatch.sinks.alert_store import AlertStore
 from wirewatch.sinks.archive import read_lines
+from wirewatch.sinks.messages import publish_to_topic
 from wirewatch.sources import tables
 from wirewatch.streaming import sources
 from wirewatch.streaming.feed import FeedPublisher
@@ -104,6 +105,12 @@ def _topic_run(spark: SparkSession, root: str, outputs: Outputs, feed: bool) ->
     return run
 
 
+def publish_transfers_to_topic(spark: SparkSession, root: str, brokers: str, topic: str) -> None:
+    """Replay every landed transfer to a Kafka topic; a failed send fails the job."""
+    prepare(spark)
+    publish_to_topic(message_ops.encode(tables.transfers(spark, root)), brokers, topic)
+
+
 def screen_topic(spark: SparkSession, brokers: str, topic: str, root: str, output: str,
                  starting: str = "latest", max_per_trigger: int = 1_000_000) -> StreamingQuery:
     """Start the screening service on a Kafka topic and return its running query.
