@@ -5,6 +5,8 @@ Pivots split the vectors of a label into cells, one per nearest pivot. The trian
 inequality bounds how deep a linked pair can reach across a cell border: a vector is copied
 to every cell whose border is within the distance, and each cell then finds all links of its
 own vectors without looking at another one.
+
+Equal vectors are compared once: one stands for all and carries their number.
 """
 
 from __future__ import annotations
@@ -51,7 +53,7 @@ def choose_pivots(vectors: DataFrame, max_pivots: int) -> dict[object, np.ndarra
 
 
 def _cells(pivots: dict, reach: float):
-    """Rows (label, cell, home, row, vector) for the home cell and every cell within reach."""
+    """Rows (label, cell, home, row, copies, vector) for the home cell and every one within reach."""
 
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -75,18 +77,19 @@ def _block_links(min_cosine: float):
     """Links of each block of home vectors with every vector sent to the cell.
 
     Rows arrive sorted by block, home vectors first. A block's home vectors stay in memory;
-    the others stream past in batches. Output per home vector: its number of links; plus
-    enough links to keep linked vectors connected, at most one per row read.
+    the others stream past in batches. Output per home vector: its number of links, copies of
+    the other vectors included; plus enough links to keep linked vectors connected, at most
+    one per row read.
     """
 
     def finish(block: dict) -> pd.DataFrame:
         rows = block["rows"]
         return pd.DataFrame({"row": rows, "links": block["links"], "other": rows[block["root"]]})
 
-    def compare(block: dict, rows: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
+    def compare(block: dict, rows: np.ndarray, copies: np.ndarray, vectors: np.ndarray) -> pd.DataFrame:
         linked = block["vectors"] @ vectors.T >= min_cosine
         linked &= block["rows"][:, None] != rows[None, :]
-        block["links"] += linked.sum(axis=1)
+        block["links"] += np.where(linked, copies, 0).sum(axis=1)
         some = linked.any(axis=0)
         linked, rows = linked[:, some], rows[some]
         if not len(rows):
@@ -126,7 +129,8 @@ def _block_links(min_cosine: float):
                 rest = part[~part["own"]]
                 for start in range(0, len(rest) if block["vectors"] is not None else 0, BLOCK_ROWS):
                     some = rest.iloc[start:start + BLOCK_ROWS]
-                    yield compare(block, some["row"].to_numpy(), unit_rows(some["vector"]))
+                    yield compare(block, some["row"].to_numpy(), some["copies"].to_numpy(),
+                                  unit_rows(some["vector"]))
         if block["key"] is not None:
             yield finish(block)
 
@@ -142,17 +146,23 @@ def link_vectors(vectors: DataFrame, min_cosine: float, max_pivots: int = 1024)
     included (they link with each other): `vec_id`, `n_links`, `component_id` (the smallest
     id reachable, null ids aside) and `kept` (true for a vector whose own id that is).
     """
-    rows = stored(vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
-                  .withColumn("row", F.monotonically_increasing_id()), "vectors")
     limit = F.lit(float("inf"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < limit))
-    usable = rows.where("label is not null and vector is not null").where(
-        finite & F.exists("vector", lambda x: x != 0))
+    rows = stored(
+        vectors.select("vec_id", "label", F.col("embedding").alias("vector"))
+        .withColumn("usable", F.coalesce(F.col("label").isNotNull() & finite
+                                         & F.exists("vector", lambda x: x != 0), F.lit(False)))
+        .withColumn("row", F.monotonically_increasing_id()), "vectors")
+    # Two hashes, 128 bits in all, lead from each vector to the one that stands for its copies.
+    content = [F.xxhash64("label", "vector").alias("content"),
+               F.xxhash64(F.lit(1), "vector", "label").alias("content_too")]
+    usable = stored(rows.where("usable").groupBy("label", "vector").agg(
+        F.min("row").alias("row"), F.count("*").alias("copies")), "distinct-vectors")
     pivots = choose_pivots(usable, max_pivots)
     kinds = dict(usable.dtypes)
-    cells = usable.select("label", "row", "vector").mapInPandas(
+    cells = usable.select("label", "row", "copies", "vector").mapInPandas(
         _cells(pivots, float(np.sqrt(2 - 2 * min_cosine))),
-        f"label {kinds['label']}, row long, vector {kinds['vector']}, cell int, home boolean")
+        f"label {kinds['label']}, row long, copies long, vector {kinds['vector']}, cell int, home boolean")
     cells = stored(cells.withColumn("size", F.size("vector")), "cells")
 
     # A dense cell is cut into blocks of home vectors; every block sees the whole cell.
@@ -162,10 +172,10 @@ def link_vectors(vectors: DataFrame, min_cosine: float, max_pivots: int = 1024)
     spread = cells.join(blocks, keys)
     own = spread.where("home").select(
         *keys, F.pmod(F.xxhash64("row"), F.col("blocks")).cast("int").alias("block"),
-        F.lit(True).alias("own"), "row", "vector")
+        F.lit(True).alias("own"), "row", "copies", "vector")
     seen = spread.where("blocks > 0").select(
         *keys, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
-        F.lit(False).alias("own"), "row", "vector")
+        F.lit(False).alias("own"), "row", "copies", "vector")
     found = stored(
         own.unionByName(seen).repartition(*keys, "block")
         .sortWithinPartitions(*keys, "block", F.desc("own"))
@@ -173,10 +183,14 @@ def link_vectors(vectors: DataFrame, min_cosine: float, max_pivots: int = 1024)
 
     roots = connected_components(found.select(F.col("row").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("row").agg(F.sum("links").alias("n_links"))
-    placed = (rows.select("row", "vec_id").join(counts, "row", "left")
-              .join(roots.withColumnRenamed("node", "row"), "row", "left")
-              .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                      F.coalesce("root", "row").alias("root")))
+    classes = (usable.select("row", "copies", *content).join(counts, "row", "left")
+               .join(roots.withColumnRenamed("node", "row"), "row", "left")
+               .select("content", "content_too", F.coalesce("root", "row").alias("root"),
+                       (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    placed = (rows.where("usable").select("vec_id", *content).join(classes, ["content", "content_too"])
+              .select("vec_id", "n_links", "root")
+              .unionByName(rows.where("not usable").select(
+                  "vec_id", F.lit(0).cast("long").alias("n_links"), F.col("row").alias("root"))))
     lowest = placed.groupBy("root").agg(F.min("vec_id").alias("component_id"))
     return placed.join(lowest, "root").select(
         "vec_id", "n_links", "component_id",
