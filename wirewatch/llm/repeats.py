@@ -34,6 +34,7 @@ ANCHOR = 20
 PIECE = 16
 EDGE_COLUMNS = ["doc_id", "version", "at", "low", "high", "near", "far", "digit", "left", "right"]
 GROUP_BYTES = 1 << 18
+KNOWN, LEAD_BITS = 1 << 31, 8
 BASE = 0x9E3779B97F4A7C15
 CODES = np.random.default_rng(11).integers(0, 1 << 63, 256, dtype=np.uint64) * 2 + 1
 
@@ -121,25 +122,41 @@ def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digit[known] = both[known] ^ (text[known].astype(np.uint64) * np.uint64(BASE))
         kept = np.concatenate([np.flatnonzero(~known), k[opens]])
         ids = table.select(["doc_id", "version"]).take(pa.array(text[kept])).combine_chunks()
+        # One number holds a row's place, to keep the largest shuffle small; see `_placed`.
+        extent = np.where(known, end - start + KNOWN, (end - start << LEAD_BITS) + at - start)
         yield pa.RecordBatch.from_arrays(
             [pa.array(digit[kept].view(np.int64)), pa.array(stretch[kept].view(np.int64)),
              pa.concat_arrays(ids["doc_id"].chunks) if len(kept) else pa.array([], ids["doc_id"].type),
              pa.concat_arrays(ids["version"].chunks) if len(kept) else pa.array([], pa.int32()),
-             pa.array(start[kept].astype(np.int32)), pa.array((end - start)[kept].astype(np.int32)),
-             pa.array((at - start)[kept].astype(np.int32)), pa.array(known[kept])],
-            ["digit", "stretch", "doc_id", "version", "start", "width", "lead", "known"])
+             pa.array(((start << 32) + extent)[kept])],
+            ["digit", "stretch", "doc_id", "version", "place"])
+
+
+def _placed(runs: DataFrame) -> DataFrame:
+    """Unpack `place`: upper half the start, lower half the width and the anchor's distance.
+
+    Where `KNOWN` is set the run is a removed span of any width, and its anchor is of no use.
+    """
+    start = F.shiftright("place", 32).cast("int")
+    extent = F.col("place").bitwiseAND(F.lit(KNOWN - 1)).cast("int")
+    known = F.col("place").bitwiseAND(F.lit(KNOWN)) != 0
+    return runs.select(
+        "digit", "stretch", "doc_id", "version", known.alias("known"), start.alias("start"),
+        (start + F.when(known, extent).otherwise(F.shiftright(extent, LEAD_BITS))).alias("end"),
+        (start + extent.bitwiseAND(F.lit((1 << LEAD_BITS) - 1))).alias("at"))
 
 
 def _settled(rows: DataFrame, digit: list[str], whole: list[str]) -> DataFrame:
     """Mark copies and drop rows that stand alone.
 
-    Of rows with equal `digit` and `whole` all but the first are `copy`, as are `known` ones. First ones stay only
-    if their digit also occurs with another whole.
+    `rows` are partitioned by `digit`. Of those with equal `digit` and `whole` all but the first
+    are `copy`, as are `known` ones. First ones stay only if their digit also occurs with
+    another whole.
     """
     by_digit = Window.partitionBy(*digit)
     by_whole = Window.partitionBy(*digit, *whole).orderBy(
         F.col("doc_id").asc_nulls_last(), "version", "start")
-    return (rows.repartition(*[F.col(c) for c in digit]).withColumn("copy", F.col("known") | (F.row_number().over(by_whole) > 1))
+    return (rows.withColumn("copy", F.col("known") | (F.row_number().over(by_whole) > 1))
             .withColumn("varied", F.min(F.struct(*whole)).over(by_digit)
                         != F.max(F.struct(*whole)).over(by_digit))
             .where("copy or varied").drop("varied"))
@@ -204,7 +221,7 @@ def _pack(texts: DataFrame) -> DataFrame:
 
     @F.pandas_udf("binary")
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pressed = ZstdCompressor(level=3)
+        pressed = ZstdCompressor(level=6)
         for batch in batches:
             yield pd.Series([pressed.compress(t or b"") for t in batch], dtype=object)
 
@@ -248,10 +265,9 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     """
     kind = dict(texts.dtypes)["doc_id"]
     runs = texts.mapInArrow(_find_runs, f"digit long, stretch long, doc_id {kind}, version int, "
-                                        "start int, width int, lead int, known boolean")
-    first = stored(_settled(runs, ["digit"], ["stretch"]).select(
-        "doc_id", "version", "copy", "start", (F.col("start") + F.col("width")).alias("end"),
-        (F.col("start") + F.col("lead")).alias("at")), "runs")
+                                        "place long")
+    first = stored(_settled(_placed(runs.repartition("digit")), ["digit"], ["stretch"]).select(
+        "doc_id", "version", "copy", "start", "end", "at"), "runs")
     found = [first.where("copy").select("doc_id", "version", F.struct("start", "end").alias("span"))]
     edges = _with_spans(_pack(texts), first.where("not copy").select(
         "doc_id", "version", F.struct("start", "end", "at").alias("span")), "inner")
@@ -261,7 +277,8 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     for length in (PIECE, 4, 1):
         pieces = left if length == PIECE else _shorter(left, length)
         done = stored(_settled(
-            pieces.withColumn("known", F.lit(False)).withColumn("start", F.col("at") - F.col("far")),
+            pieces.repartition("low", "digit").withColumn("known", F.lit(False))
+            .withColumn("start", F.col("at") - F.col("far")),
             ["low", "digit"], ["near", "far", "left", "right"]), "pieces")
         found.append(done.where("copy").select("doc_id", "version", F.struct(
             "start", (F.col("at") - F.col("near") + DEPTH).alias("end")).alias("span")))
