@@ -35,10 +35,13 @@ def backfill_ids(suspicious: DataFrame, namespace: Column | None = None) -> Data
     identical, so they are counted rather than ranked: rows are counted by source
     position, then expanded again with a copy number that feeds a fresh id where one is
     needed (see `copies`). One pass over the input; `namespace` separates runs whose
-    positions may repeat (a stream's epoch).
+    positions may repeat (a stream's epoch). Rows with a `topic` have their position in it.
     """
     namespace = F.lit("batch") if namespace is None else namespace
-    position = ["batch_id", "src_partition", "src_offset"]
+    position = list(ARRIVAL)
+    if "topic" in suspicious.columns:
+        position.append("topic")
+        namespace = F.concat_ws("/", namespace, "topic")
     expanded = expand_copies(count_copies(suspicious, key=position), spread_by=position)
     fresh = fresh_alert_id(namespace, F.col("src_partition"), F.col("src_offset"),
                            F.col("_copy_no"))

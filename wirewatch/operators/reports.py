@@ -90,13 +90,13 @@ def country_pair_exposure(screened: DataFrame) -> DataFrame:
     """Suspicious count and value per (debtor, creditor) country pair, with its share.
 
     Suspicious creditor countries are watchlist codes, so the grouped result has at most
-    (watchlist codes x debtor codes) rows; the share's total is a window over those rows.
+    (watchlist codes x debtor codes) rows; the share's total is summed from them.
     """
     rows = screened.where(F.col("is_suspicious"))
     grouped = rows.groupBy("debtor_country", "creditor_country").agg(
         F.count(F.lit(1)).alias("suspicious"),
         F.sum("amount_usd").alias("amount_usd"))
-    total = F.sum("amount_usd").over(Window.partitionBy())
+    total = grouped.select(F.sum("amount_usd")).scalar()
     return grouped.withColumn("share", F.col("amount_usd") / total)
 
 
@@ -241,10 +241,10 @@ def reviewer_balance(assigned: DataFrame, roster: DataFrame) -> DataFrame:
     """
     documents = roster.groupBy("first", "last").agg(F.count(F.lit(1)).alias("documents"))
     size = roster.select(F.count(F.lit(1))).scalar()
-    total = assigned.select(F.count(F.lit(1))).scalar()
     counts = assigned.groupBy(F.col("agent_first").alias("first"),
                               F.col("agent_last").alias("last")).agg(
         F.count(F.lit(1)).alias("alerts"))
+    total = counts.select(F.coalesce(F.sum("alerts"), F.lit(0))).scalar()
     joined = documents.join(counts, ["first", "last"], "left")
     share = F.col("documents") / size
     expected = total * share

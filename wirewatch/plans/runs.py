@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wirewatch.operators import alerts as alert_ops
@@ -64,7 +65,7 @@ def _run(spark: SparkSession, root: str, outputs: Outputs, feed: bool = False) -
 
 def _decoded_messages(stream: DataFrame) -> DataFrame:
     decoded = message_ops.decode(stream)
-    return decoded.select(*message_ops.DECODED_COLUMNS)
+    return decoded.select(*message_ops.DECODED_COLUMNS, F.coalesce("topic", F.lit("")).alias("topic"))
 
 
 def screen_transfers_batch(spark: SparkSession, root: str) -> DataFrame:
