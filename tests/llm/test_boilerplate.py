@@ -27,6 +27,14 @@ def test_copied_pages_stay_whole(docs):
     assert {r.doc_id: r.text for r in remove_boilerplate(docs(rows)).collect()} == {i: t for i, t, _ in rows}
 
 
+def test_short_pages_lose_long_notices(docs):
+    """Also where the notice is most of the page, or all of it."""
+    notice = prose(99, 60)
+    rows = [(i, prose(i, 15) + "\n" + notice, f"s{i}") for i in range(12)] + [(20, notice, "s0")]
+    found = {r.doc_id: r.text for r in remove_boilerplate(docs(rows)).collect()}
+    assert found == {i: prose(i, 15) for i in range(12)} | {20: ""}
+
+
 def test_odd_rows(docs, odd_docs):
     table = odd_docs.withColumnRenamed("lang", "lines")
     found = remove_boilerplate(table, min_sites=1, max_share=0)

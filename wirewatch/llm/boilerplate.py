@@ -2,7 +2,8 @@
 
 A line that many sites share is a notice or a menu, not content. HyperLogLog sketches count
 the sites of every line in one aggregation that merges them on the way; only lines whose
-estimate is too close to the threshold are counted exactly.
+estimate is too close to the threshold are counted exactly. A page that many sites copy is
+content too, so a group of near-duplicate pages counts as one page on one site.
 """
 
 from __future__ import annotations
@@ -15,16 +16,21 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wirewatch.llm.common import SPACE, documents, stored
+from wirewatch.llm.simhash import fingerprint, one_of_each_group
 
 SKETCH_BITS = 12
 SKETCH_ERROR = 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
-def line_sites(docs: DataFrame) -> DataFrame:
-    """Hash (`line`), `doc_id` and `site` of every line that holds a word."""
-    return (docs.select("doc_id", F.col("source").alias("site"), F.explode(F.split("text", "\n")).alias("line"))
-            .where(F.regexp_like("line", F.lit(f"[^{SPACE[1:]}")))
-            .select("doc_id", "site", F.xxhash64("line").alias("line")))
+def page_lines(docs: DataFrame) -> DataFrame:
+    """`row` (a number), `doc_id`, `site`, fingerprint and hashed `lines` of every page.
+
+    Only lines that hold a word are listed.
+    """
+    worded = F.filter(F.split("text", "\n"), lambda line: F.regexp_like(line, F.lit(f"[^{SPACE[1:]}")))
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").alias("site"),
+                       fingerprint("text").alias("print"),
+                       F.transform(worded, lambda line: F.xxhash64(line)).alias("lines"))
 
 
 def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -60,17 +66,19 @@ def without_lines(max_share: float, text: str = "text", lines: str = "lines") ->
     return strip(F.col(text), F.col(lines))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float = 1) -> DataFrame:
     """All rows and columns of `docs`, with boilerplate lines taken out of `text`.
 
     `docs` has `doc_id`, `source` (the site) and `text`. A line is boilerplate if it appears
-    on `min_sites` sites or more. A text that is mostly such lines is a copy of a page that
-    many sites carry, not a page with boilerplate: it stays whole, for document-level
-    deduplication to judge. Blank lines stay. Rows without a site count towards none but are
+    on `min_sites` sites or more, where only one page of each near-duplicate group counts. It
+    leaves every text, however short the rest; with a lower `max_share`, texts that would lose
+    a larger part stay whole. Blank lines stay. Rows without a site count towards none but are
     cleaned too; null and empty texts return as they are, repeated rows each by itself.
     """
-    lines = line_sites(docs)
-    found = (lines.select("doc_id", "line").join(spread_lines(lines, min_sites), "line")
+    pages = stored(page_lines(docs), "pages")
+    counted = stored(pages.join(one_of_each_group(pages), "row", "left_semi")
+                     .select("site", F.explode("lines").alias("line")), "lines")
+    found = (pages.select("doc_id", F.explode("lines").alias("line")).join(spread_lines(counted, min_sites), "line")
              .groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("lines")))
     marked = docs.select("doc_id", "text", F.struct("*").alias("row")).join(
         found, F.col("doc_id").eqNullSafe(F.col("of")), "left")

@@ -42,7 +42,7 @@ def fingerprint_of(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(set_bits, bitorder="little").view("<i8")[0])
 
 
-def fingerprint(text: str, shingle_words: int) -> Column:
+def fingerprint(text: str, shingle_words: int = 3) -> Column:
     @F.pandas_udf("long")
     def simhash(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
@@ -90,6 +90,25 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _fingerprint_groups(prints: DataFrame, least: Column) -> DataFrame:
+    """Every `print` with its group's `root` and the smallest value of `least` among its rows."""
+    first = prints.groupBy("print").agg(F.min(least).alias("first"))
+    roots = connected_components(fingerprint_links(first.select("print")))
+    return (first.join(roots.withColumnRenamed("node", "print"), "print", "left")
+            .select("print", "first", F.coalesce("root", "print").alias("root")))
+
+
+def one_of_each_group(rows: DataFrame) -> DataFrame:
+    """The `row` of one document per near-duplicate group: that with the smallest id.
+
+    `rows` is a stored table of `row`, a number of its own for each row, `doc_id` and `print`.
+    Null ids come last; among equal ids the smallest number counts, so of a repeated row one stays.
+    """
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    return (_fingerprint_groups(rows, order).groupBy("root").agg(F.min("first").alias("first"))
+            .select("first.row"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """Groups of documents whose fingerprints link, directly or through others.
 
@@ -99,10 +118,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Equal fingerprints are compared once, so copies cost no comparisons.
     """
     prints = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("print")), "prints")
-    first = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    roots = connected_components(fingerprint_links(first.select("print")))
-    placed = (first.join(roots.withColumnRenamed("node", "print"), "print", "left")
-              .select("print", "first", F.coalesce("root", "print").alias("root")))
+    placed = _fingerprint_groups(prints, F.col("doc_id"))
     lowest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = placed.join(lowest, "root").select("print", "component_id")
     return prints.join(groups, "print").select("doc_id", "print", "component_id")
