@@ -51,6 +51,15 @@ def test_equals_plain_removal(docs, monkeypatch, group):
     assert sorted(tuple(r) for r in found) == plain_removal(rows)
 
 
+@pytest.mark.parametrize("parts", [1, 4])
+def test_repeated_rows_count_as_one_document(docs, parts):
+    """Each keeps what is its own and loses what an earlier document holds."""
+    rows = [(1, prose(1, 90)), (2, prose(2, 90) + prose(1, 90)[50:300]), (3, "x" + prose(2, 90)[:250])]
+    expected = plain_removal(rows)
+    found = remove_repeats(docs(rows * 4).repartition(parts)).collect()
+    assert sorted(tuple(r) for r in found) == [r for r in expected for _ in range(4)]
+
+
 def test_odd_rows(docs, odd_docs):
     assert len(remove_repeats(odd_docs).collect()) == odd_docs.count()
     assert remove_repeats(docs([])).collect() == []

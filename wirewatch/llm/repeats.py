@@ -98,10 +98,17 @@ def _grouped(texts: list[bytes]) -> Iterator[tuple[int, list[bytes]]]:
         yield first, texts[first:]
 
 
+def _once(table: pa.Table) -> pa.Table:
+    """Sorted texts without the rows that repeat the one before."""
+    keys = list(zip(table["doc_id"].to_pylist(), table["version"].to_pylist()))
+    new = [n for n, key in enumerate(keys) if n == 0 or key != keys[n - 1]]
+    return table if len(new) == len(keys) else table.take(new)
+
+
 def _find_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every run of a batch of texts; runs that repeat within the batch as removed spans."""
     for batch in batches:
-        table = pa.Table.from_batches([batch]).sort_by([("doc_id", "ascending"), ("version", "ascending")])
+        table = _once(pa.Table.from_batches([batch]).sort_by([("doc_id", "ascending"), ("version", "ascending")]))
         texts = [t or b"" for t in table["text"].to_pylist()]
         parts = [(text + first, *rest) for first, group in _grouped(texts)
                  for text, *rest in [runs_of(group)]]
@@ -151,12 +158,12 @@ def _settled(rows: DataFrame, digit: list[str], whole: list[str]) -> DataFrame:
 
     `rows` are partitioned by `digit`. Of those with equal `digit` and `whole` all but the first
     are `copy`, as are `known` ones. First ones stay only if their digit also occurs with
-    another whole.
+    another whole. Where a document's row repeats, the same place in each is first together.
     """
     by_digit = Window.partitionBy(*digit)
     by_whole = Window.partitionBy(*digit, *whole).orderBy(
         F.col("doc_id").asc_nulls_last(), "version", "start")
-    return (rows.withColumn("copy", F.col("known") | (F.row_number().over(by_whole) > 1))
+    return (rows.withColumn("copy", F.col("known") | (F.rank().over(by_whole) > 1))
             .withColumn("varied", F.min(F.struct(*whole)).over(by_digit)
                         != F.max(F.struct(*whole)).over(by_digit))
             .where("copy or varied").drop("varied"))
@@ -164,7 +171,7 @@ def _settled(rows: DataFrame, digit: list[str], whole: list[str]) -> DataFrame:
 
 def _with_spans(texts: DataFrame, spans: DataFrame, how: str) -> DataFrame:
     """Texts with the listed spans of each; a text's spans take less room than itself."""
-    lists = spans.groupBy("doc_id", "version").agg(F.collect_list("span").alias("spans"))
+    lists = spans.groupBy("doc_id", "version").agg(F.collect_set("span").alias("spans"))
     lists = lists.withColumnsRenamed({"doc_id": "of", "version": "at_version"})
     return texts.join(lists, F.col("doc_id").eqNullSafe(F.col("of"))
                       & (F.col("version") == F.col("at_version")), how).drop("of", "at_version")
