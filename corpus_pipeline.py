@@ -14,7 +14,7 @@ from wirewatch.llm.common import documents, stored
 from wirewatch.llm.curriculum import mix_sources, training_order
 from wirewatch.llm.pieces import default_model, encoded
 from wirewatch.llm.quality import fit_quality, quality_score
-from wirewatch.llm.simhash import near_duplicates
+from wirewatch.llm.simhash import fingerprint, one_of_each_group
 from wirewatch.sources.tables import read_table
 
 
@@ -30,9 +30,10 @@ def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group, null ids last."""
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                              fingerprint("text").alias("print"), F.struct("*").alias("document")), "rows")
+    return rows.join(one_of_each_group(rows), "row", "left_semi").select("document.*")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

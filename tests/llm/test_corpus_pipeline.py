@@ -9,6 +9,15 @@ import corpus_pipeline
 from wirewatch.session import work_root
 
 
+def test_one_row_of_each_group_stays(spark, docs):
+    """Also without an id, with an id that another text has, and where a whole row repeats."""
+    rows = [(None, prose(1, 90)), (None, prose(2, 90)), (7, prose(3, 90)), (7, prose(4, 90)),
+            (8, prose(5, 90)), (8, prose(5, 90)), (None, prose(5, 90)), (9, prose(2, 90))]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs(rows), "")
+    assert sorted((str(r.doc_id), r.text) for r in kept.collect()) == sorted(
+        (str(i), t) for i, t in [rows[0], rows[2], rows[3], rows[4], rows[7]])
+
+
 def test_every_stage_takes_effect(spark, docs):
     notice = "All rights reserved by the owner of this page."
     rows = [(i, prose(i, 120) + "\n" + notice, f"s{i % 12}") for i in range(120)]
