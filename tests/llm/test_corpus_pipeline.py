@@ -18,6 +18,15 @@ def test_one_row_of_each_group_stays(spark, docs):
         (str(i), t) for i, t in [rows[0], rows[2], rows[3], rows[4], rows[7]])
 
 
+def test_training_order_survives_many_files(spark, docs):
+    """Later files are larger, and so are read first."""
+    path = work_root(spark, "ordered") + "/documents"
+    table = docs([(i, prose(i, 1 + i * i)) for i in range(40)]).coalesce(1).sortWithinPartitions("doc_id")
+    table.write.option("maxRecordsPerFile", 3).parquet(path)
+    found = corpus_pipeline.encode_documents(spark, spark.read.parquet(path), "").collect()
+    assert sorted((r.position, r.doc_id) for r in found) == [(i, i) for i in range(40)]
+
+
 def test_every_stage_takes_effect(spark, docs):
     notice = "All rights reserved by the owner of this page."
     rows = [(i, prose(i, 120) + "\n" + notice, f"s{i % 12}") for i in range(120)]
