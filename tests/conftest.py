@@ -1,25 +1,15 @@
-"""Shared fixtures: one local session and the test-data folders.
-
-TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1; it has no default.
-"""
+"""Shared fixtures: one local session and the test-data folders."""
 
 from __future__ import annotations
 
 import os
 import tempfile
 
-import duckdb
 import pytest
 
+from landed_tables import data_dir
 from wirewatch.session import build_session
 
-TABLES = ["transfers", "transfer_messages", "alerts", "metric_samples", "scrape_targets",
-          "watchlist", "watchlist_requests", "agents"]
-
-
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -47,16 +37,6 @@ def medium() -> str:
     return data_dir("sf0.01")
 
 
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(root, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="wirewatch-out-")

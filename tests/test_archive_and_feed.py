@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from landed_tables import data_dir
 from wirewatch.operators import alerts as alert_ops
 from wirewatch.operators import archive as ops
 from wirewatch.operators.feed_history import dense_index, feed_changes

@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from landed_tables import data_dir
 from wirewatch.operators import metrics as ops
 from wirewatch.plans import metrics as plans
 from wirewatch.schemas import METRIC_SAMPLE_SCHEMA

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from landed_tables import data_dir
 from wirewatch.operators import alerts as alert_ops
 from wirewatch.operators import reports as report_ops
 from wirewatch.operators.screening import suspicious

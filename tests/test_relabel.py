@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from landed_tables import data_dir
 from wirewatch.operators import relabel as ops
 from wirewatch.plans import targets as plans
 

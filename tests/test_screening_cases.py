@@ -99,8 +99,19 @@ TIMES = [
     ("2024-03-05 07:08:60", None),
     ("", None),
     (None, None),
-    ("202435T789Z", None),
-    ("2024-03- 5 07:08:09", None),
+    ("202435T789Z", "2024-03-05 07:08:09"),
+    ("2024-03- 5 07:08:09", "2024-03-05 07:08:09"),
+    (" 5/3/2024 07:08", "2024-03-05 07:08:00"),
+    ("202403 5T070809Z", "2024-03-05 07:08:09"),
+    ("2024111T101010Z", "2024-11-01 10:10:10"),
+    ("2024131T101010Z", "2024-01-31 10:10:10"),
+    ("2024311T12345Z", "2024-03-11 12:34:05"),
+    ("03/13/2026 10:00", None),
+    ("2024-03-\t5 07:08:09", None),
+    ("2024-03-  5 07:08:09", None),
+    ("2024-03- 05 07:08:09", None),
+    ("2024- 3-05 07:08:09", None),
+    ("2024-03-05 07: 8:09", None),
     ("2024-003-05 07:08:09", None),
     ("0000-01-01 00:00:00", None),
     ("0001-01-01 00:00:00", "0001-01-01 00:00:00"),

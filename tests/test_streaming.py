@@ -10,7 +10,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from landed_tables import data_dir
 from wirewatch.operators.screening import cleared
 from wirewatch.plans import runs
 from wirewatch.plans.common import screened_transfers, watchlist

@@ -7,7 +7,7 @@ import os
 import tempfile
 
 import pytest
-from conftest import data_dir
+from landed_tables import data_dir
 from pyspark.sql import functions as F
 
 from wirewatch.operators.archive import chunk_digits, day_digits

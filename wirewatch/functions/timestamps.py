@@ -5,15 +5,15 @@ An event time is accepted in three layouts, tried in order, and printed as
 
 1. year-month-day hour:minute:second
 2. day/month/year hour:minute (seconds 00)
-3. yyyyMMdd'T'HHmmss'Z', every field full width, T and Z in either case
+3. year month day T hour minute second Z, without separators, T and Z in either case
 
-In (1) and (2) the year has four digits and the other fields one or two, and the single
-space between date and time matches any run of white space. Nothing may precede or follow.
-The fields must form a real date and time in year 1 or later. Anything else falls back to
-the processing clock.
+The year has four digits and the other fields one or two; where (3) reads several ways, earlier
+fields take two digits. One space may stand before a one-digit day, and the space before the
+hour matches any run of white space. Nothing else may be added. The fields must form a real
+date and time in year 1 or later. Anything else falls back to the processing clock.
 
-Each layout is a shape check (`rlike`) followed by a strict parse (`try_to_timestamp`),
-both JVM expressions that stay inside whole-stage code generation.
+A pattern per layout rewrites the text into one form, which is then parsed strictly; all of it
+are JVM expressions that stay inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -25,24 +25,29 @@ from pyspark.sql import functions as F
 WHITESPACE_RUN = (r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
                   r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+")
 
-# Shapes of the three layouts after white-space runs are collapsed to one space.
-DASHED_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
-SLASHED_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{1,2}\z"
-COMPACT_SHAPE = r"^[0-9]{8}[Tt][0-9]{6}[Zz]\z"
+YEAR = "([0-9]{4})"
+MONTH = "(1[0-2]|0[1-9]|[1-9])"
+DAY = "(?: (?=[1-9][^0-9]))?(3[01]|[12][0-9]|0[1-9]|[1-9])"
+HOUR = "(2[0-3]|[01][0-9]|[0-9])"
+MINUTE = SECOND = "([0-5][0-9]|[0-9])"
+
+# Each layout with the order of its fields in the common form.
+LAYOUTS = [
+    (f"{YEAR}-{MONTH}-{DAY}{WHITESPACE_RUN}{HOUR}:{MINUTE}:{SECOND}", "$1-$2-$3 $4:$5:$6"),
+    (f"{DAY}/{MONTH}/{YEAR}{WHITESPACE_RUN}{HOUR}:{MINUTE}", "$3-$2-$1 $4:$5:0"),
+    (f"{YEAR}{MONTH}{DAY}[Tt]{HOUR}{MINUTE}{SECOND}[Zz]", "$1-$2-$3 $4:$5:$6"),
+]
+COMMON_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 OUTPUT_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def parse_event_time(raw: Column) -> Column:
     """The event time as a timestamp, or null when no layout reads it."""
-    collapsed = F.regexp_replace(raw, WHITESPACE_RUN, " ")
-    dashed = F.when(collapsed.rlike(DASHED_SHAPE),
-                    F.try_to_timestamp(collapsed, F.lit("y-M-d H:m:s")))
-    slashed = F.when(collapsed.rlike(SLASHED_SHAPE),
-                     F.try_to_timestamp(collapsed, F.lit("d/M/y H:m")))
-    compact = F.when(raw.rlike(COMPACT_SHAPE),
-                     F.try_to_timestamp(F.upper(raw), F.lit("yyyyMMdd'T'HHmmss'Z'")))
-    parsed = F.coalesce(dashed, slashed, compact)
+    common = raw
+    for layout, fields in LAYOUTS:
+        common = F.regexp_replace(common, rf"^{layout}\z", fields)
+    parsed = F.when(common.rlike(COMMON_SHAPE), F.try_to_timestamp(common, F.lit("y-M-d H:m:s")))
     return F.when(F.year(parsed) >= 1, parsed)
 
 

@@ -26,12 +26,16 @@ from wirewatch.sources.dimensions import Dimension, roster_names
 _WS = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}"
        r"\x{202f}\x{205f}\x{3000}]+")
 
-_DASHED = r"([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
-_SLASHED = r"([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{1,2})"
-_COMPACT = r"([0-9]{4})([0-9]{2})([0-9]{2})[Tt]([0-9]{2})([0-9]{2})([0-9]{2})[Zz]"
+_MONTH = "(1[0-2]|0?[1-9])"
+_DAY = "(3[01]|[12][0-9]|0[1-9]|[1-9]| [1-9])"
+_HOUR = "(2[0-3]|[01]?[0-9])"
+_MINUTE = _SECOND = "([0-5]?[0-9])"
+_DASHED = f"([0-9]{{4}})-{_MONTH}-{_DAY}{_WS}{_HOUR}:{_MINUTE}:{_SECOND}"
+_SLASHED = f"{_DAY}/{_MONTH}/([0-9]{{4}}){_WS}{_HOUR}:{_MINUTE}"
+_COMPACT = f"([0-9]{{4}}){_MONTH}{_DAY}[Tt]{_HOUR}{_MINUTE}{_SECOND}[Zz]"
 
 
-def _fields(source: str, pattern: str, order: list[int]) -> str:
+def _fields(pattern: str, order: list[int]) -> str:
     """y-m-d h:m:s text from regex groups (given in y, m, d, h, mi, s order), padded."""
     parts = []
     for n, group in enumerate(order):
@@ -39,7 +43,7 @@ def _fields(source: str, pattern: str, order: list[int]) -> str:
             parts.append("'00'")
         else:
             width = 4 if n == 0 else 2
-            parts.append(f"lpad(regexp_extract({source}, '^{pattern}$', {group}), {width}, '0')")
+            parts.append(f"lpad(trim(regexp_extract(datetime, '^{pattern}$', {group})), {width}, '0')")
     y, m, d, h, mi, s = parts
     return f"{y} || '-' || {m} || '-' || {d} || ' ' || {h} || ':' || {mi} || ':' || {s}"
 
@@ -48,15 +52,13 @@ def _parse(text: str) -> str:
     return f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"
 
 
-_COLLAPSED = f"regexp_replace(datetime, '{_WS}', ' ', 'g')"
-
 PARSED_EVENT_TIME = f"""CASE
-    WHEN regexp_full_match({_COLLAPSED}, '{_DASHED}')
-      THEN {_parse(_fields(_COLLAPSED, _DASHED, [1, 2, 3, 4, 5, 6]))}
-    WHEN regexp_full_match({_COLLAPSED}, '{_SLASHED}')
-      THEN {_parse(_fields(_COLLAPSED, _SLASHED, [3, 2, 1, 4, 5, 0]))}
+    WHEN regexp_full_match(datetime, '{_DASHED}')
+      THEN {_parse(_fields(_DASHED, [1, 2, 3, 4, 5, 6]))}
+    WHEN regexp_full_match(datetime, '{_SLASHED}')
+      THEN {_parse(_fields(_SLASHED, [3, 2, 1, 4, 5, 0]))}
     WHEN regexp_full_match(datetime, '{_COMPACT}')
-      THEN {_parse(_fields('datetime', _COMPACT, [1, 2, 3, 4, 5, 6]))}
+      THEN {_parse(_fields(_COMPACT, [1, 2, 3, 4, 5, 6]))}
   END"""
 
 SCREENED_TRANSFERS = f"""
