@@ -122,7 +122,8 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
     links = pd.DataFrame({"word": [words[i] for i in query], "n_near": 1, "near": [words[i] for i in other],
                           "near_n": counts[other]})
     links = links.sort_values(["word", "near_n", "near"], ascending=[True, False, True])
-    return links.groupby("word", as_index=False).agg({"n_near": "sum", "near": "first", "near_n": "first"})
+    best = links.groupby("word", as_index=False).agg({"n_near": "sum", "near": "first", "near_n": "first"})
+    return best.astype({"word": object, "near": object})  # Arrow may cut text columns of pandas in chunks
 
 
 def near_words(vocabulary: DataFrame, group_rows: int = GROUP_ROWS) -> DataFrame:
