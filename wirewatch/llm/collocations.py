@@ -145,7 +145,9 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, absorbed: in
     edges = stored(edge_counts(texts, least, bits), "edges")
     totals = edges.groupBy("lang").agg(F.sum("n").alias("n"))
     size = F.size(F.split("phrase", " "))
-    flow = edges.select("lang", "phrase", "n", F.explode(F.sequence(F.lit(1), size)).alias("words"))
+    # An edge has its own count already; only its beginnings take part in the flow.
+    flow = edges.select("lang", "phrase", "n", F.explode(F.sequence(F.lit(1), size)).alias("words")).where(
+        (F.col("words") < LONGEST) | (F.col("n") >= least))
     counts = stored(flow.groupBy("lang", _first("phrase", F.col("words")).alias("phrase"), "words")
                     .agg(F.sum("n").alias("a")).where(F.col("a") >= least), "phrases")
 

@@ -1,13 +1,16 @@
-"""Helpers shared by the corpus operators: stored intermediates and connected components."""
+"""Helpers shared by the corpus operators."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirewatch.session import work_root
+from wirewatch.operators.components import connected_components
+from wirewatch.session import stored
 from wirewatch.sources.tables import read_table
 
+__all__ = ["SPACE", "WORD", "connected_components", "documents", "stored", "word_count"]
+
 # ASCII white space; words are the runs between it.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,44 +20,5 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write `df` to a new folder in the shared storage and read it back.
-
-    Cuts the lineage: a lost executor costs its own tasks, not the steps before.
-    """
-    path = work_root(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def word_count(text: str) -> F.Column:
     return F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long")
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Smallest node reachable from every linked node: columns `node`, `root`.
-
-    `edges` has two comparable columns `a` and `b`. Alternating large-star and small-star
-    steps hang every node under its smallest neighbour until only stars are left; the
-    number of edges never grows, and each step is two aggregations that combine on the map
-    side. Self-links and repeated links are harmless; nodes without a link do not appear.
-    """
-    links = stored(
-        edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-        .distinct(), "links")
-    seen = None
-    while True:
-        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low"))
-        large = (both.join(lowest, "a").where("b > a")
-                 .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(lowest, "a")
-                 .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
-                                           F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
-                         .alias("e")).select("e.*").where("a <> b").distinct())
-        links = stored(small, "links")
-        state = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if state == seen:
-            return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        seen = state
