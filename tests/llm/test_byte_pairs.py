@@ -12,7 +12,7 @@ from llm_rows import ODD_TEXTS, prose
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wirewatch.llm.byte_pairs import BytePairEncoder, encoded_documents, token_ids, token_text
+from wirewatch.llm.byte_pairs import BytePairEncoder, TokenTexts, encoded_documents, token_ids, token_text
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -27,6 +27,11 @@ def encoder():
     return BytePairEncoder(VOCABULARY)
 
 
+@pytest.fixture(scope="module")
+def token_texts():
+    return TokenTexts(VOCABULARY)
+
+
 def encode(encoder, texts):
     tokens, counts = encoder.encode_all(texts)
     return [part.tolist() for part in np.split(tokens, counts.cumsum()[:-1])]
@@ -42,18 +47,18 @@ def test_equal_to_the_library(encoder, library):
     assert encode(encoder, texts) == [library.encode(t, add_special_tokens=False).ids for t in texts]
 
 
-def test_portions_and_forgetting_change_nothing(encoder, library, monkeypatch):
+def test_portions_and_forgetting_change_nothing(encoder, token_texts, library, monkeypatch):
     monkeypatch.setattr("wirewatch.llm.byte_pairs.GROUP_CHARS", 50)
     monkeypatch.setattr("wirewatch.llm.byte_pairs.MOST_PIECES", 20)
     texts = [prose(seed, 200) for seed in range(5)]
     for text in texts:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert encode(encoder, [text]) == [ids] and encoder.decode(np.array(ids)) == text
+        assert encode(encoder, [text]) == [ids] and token_texts.decode(np.array(ids)) == text
 
 
-def test_broken_characters_decode_like_the_library(encoder, library):
+def test_broken_characters_decode_like_the_library(token_texts, library):
     for ids in ([160, 117], [50256, 162, 260], list(range(120, 256))):
-        assert encoder.decode(np.array(ids)) == library.decode(ids, skip_special_tokens=False)
+        assert token_texts.decode(np.array(ids)) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_columns_round_trip(spark, odd_docs):

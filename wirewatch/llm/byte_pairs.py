@@ -111,9 +111,6 @@ class BytePairEncoder:
         text_of = {i: text for text, i in ids.items()}
         made = [ids[text_of[a] + text_of[b]] for a, b in pairs]
         self.made[made], self.first_part[made], self.last_part[made] = np.arange(len(pairs)), left, right
-        texts = {i: t.encode("latin-1") for t, i in ids.items()} | {i: t.encode() for t, i in added.items()}
-        self.sizes = np.array([len(texts.get(i, b"")) for i in range(size)], dtype=np.int64)
-        self.bytes = np.frombuffer(b"".join(texts.get(i, b"") for i in range(size)), dtype=np.uint8)
         self.forget()
 
     def forget(self) -> None:
@@ -256,6 +253,20 @@ class BytePairEncoder:
                 at = token.end()
         yield pattern.findall(text[at:] if at else text)
 
+
+class TokenTexts:
+    """The texts of all tokens end to end, with their sizes."""
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            whole = json.load(file)
+        letters, added = _byte_letters(), {t["content"]: t["id"] for t in whole["added_tokens"]}
+        texts = {i: bytes(map(letters.__getitem__, t)) for t, i in whole["model"]["vocab"].items() if t not in added}
+        texts |= {i: t.encode() for t, i in added.items()}
+        texts = [texts.get(i, b"") for i in range(max(texts) + 1)]
+        self.sizes = np.array(list(map(len, texts)), dtype=np.int64)
+        self.bytes = np.frombuffer(b"".join(texts), dtype=np.uint8)
+
     def decode(self, ids: np.ndarray) -> str:
         """Text of the tokens; broken UTF-8 becomes U+FFFD."""
         found = [bytes(gathered(self.bytes, self.sizes, ids[start:start + GROUP_CHARS])[0])
@@ -303,9 +314,9 @@ def token_text(spark: SparkSession, vocabulary: str, ids: str = "ids") -> Column
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(name)
+        texts = TokenTexts(SparkFiles.get(name))
         for batch in batches:
-            yield pa.array([encoder.decode(row.values.to_numpy()) if row.is_valid else "" for row in batch],
+            yield pa.array([texts.decode(row.values.to_numpy()) if row.is_valid else "" for row in batch],
                            pa.string())
 
     return decode(F.col(ids))

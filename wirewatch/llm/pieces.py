@@ -32,11 +32,12 @@ from wirewatch.llm.common import documents
 
 BLANK = "▁"
 WORDS = regex.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-MOST_WORDS = 400_000
+MOST_WORDS = 150_000
+WORDS_AT_ONCE = 8192
 UNKNOWN_PENALTY = 10.0
 LONGEST_AT_ONCE = 64
 SLOT_BITS = 18
-GROUP_CHARS = 1 << 20
+GROUP_CHARS = 1 << 19
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 ENCODING = ("pieces array<int>, log_prob double, alternatives array<struct<"
             "log_prob:double,changes:array<struct<at:int,length:int,pieces:array<int>>>>>")
@@ -55,6 +56,22 @@ class WordNumbers(dict):
         return number
 
 
+def piece_texts(model: SentencePieceProcessor) -> list[bytes]:
+    """Text of every piece; control pieces have none."""
+    texts = []
+    for i in range(model.get_piece_size()):
+        piece = model.id_to_piece(i)
+        nothing = model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+        texts.append(bytes([int(piece[1:-1], 16)]) if model.is_byte(i) else
+                     b"" if nothing else piece.replace(BLANK, " ").encode())
+    return texts
+
+
+def joined(texts: list[bytes], pieces: list[int]) -> str:
+    """The pieces' text, without the space that encoding puts first."""
+    return b"".join(map(texts.__getitem__, pieces))[1:].decode("utf-8", "surrogatepass")
+
+
 class PieceModel:
     """Pieces of a model file with log-probabilities.
 
@@ -68,7 +85,6 @@ class PieceModel:
         plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i)
                                                 or model.is_byte(i) or model.is_unused(i))]
         total = math.log(sum(1 / rank for rank in range(1, len(plain) + 1)))
-        self.text = {i: model.id_to_piece(i).replace(BLANK, " ").encode() for i in plain}
         # (log-probability, ids) by text. Every prefix of a piece is a key too, with an empty
         # value if it is no piece, to end searches early.
         self.pieces: dict[str, tuple] = {}
@@ -82,7 +98,7 @@ class PieceModel:
         self.bytes = {int(model.id_to_piece(i)[1:-1], 16): i for i in range(size) if model.is_byte(i)}
         if len(self.bytes) < 256:
             raise ValueError("the model has no pieces for single bytes")
-        self.text |= {i: bytes([b]) for b, i in self.bytes.items()}
+        self.text = piece_texts(model)
         self.unknown = -math.log(len(plain)) - total - UNKNOWN_PENALTY
         self.scores = np.full(size, self.unknown)
         for score, (i,) in filter(None, self.pieces.values()):
@@ -148,7 +164,8 @@ class PieceModel:
         """Find the best pieces of new words, and the loss of their second-best segmentation."""
         new = self.words.new
         short = [w for w in new if len(w) <= LONGEST_AT_ONCE]
-        pieces, sizes, losses = self._forward(short) if short else _nothing()
+        portions = [self._forward(short[n:n + WORDS_AT_ONCE]) for n in range(0, len(short), WORDS_AT_ONCE)]
+        pieces, sizes, losses = (np.concatenate(c) for c in zip(_nothing(), *portions))
         for word in new:
             if len(word) > LONGEST_AT_ONCE:
                 found = self.best_of_word(word, 2)
@@ -248,8 +265,7 @@ class PieceModel:
 
     def decode(self, pieces: list[int]) -> str:
         """Text of the pieces, without the space that encoding puts first."""
-        text = b"".join(map(self.text.__getitem__, pieces))
-        return text[1:].decode("utf-8", "surrogatepass")
+        return joined(self.text, pieces)
 
 
 def _flat(path: tuple | None) -> tuple[int, ...]:
@@ -329,8 +345,9 @@ def decoded(spark: SparkSession, model: str, pieces: str = "pieces") -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        texts = piece_texts(SentencePieceProcessor(model_file=SparkFiles.get(name)))
         for batch in batches:
-            yield pd.Series([_model(name).decode([] if p is None else p) for p in batch], dtype=object)
+            yield pd.Series([joined(texts, [] if p is None else p) for p in batch], dtype=object)
 
     return decode(F.col(pieces))
 
@@ -340,7 +357,10 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def document_pieces(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
-    """Every document's pieces, their number, and its second-best segmentation."""
-    return (documents(spark, root).select("doc_id", encoded(spark, model or default_model()).alias("e"))
-            .select("doc_id", F.size("e.pieces").alias("n_pieces"), "e.*"))
+def document_pieces(spark: SparkSession, root: str, model: str | None = None, n_best: int = 3) -> DataFrame:
+    """Every document's pieces with the next best segmentations, and whether they decode to its text."""
+    model = model or default_model()
+    coded = documents(spark, root).select("doc_id", "text", encoded(spark, model, n_best).alias("e"))
+    back = coded.select("doc_id", "text", "e.*").withColumn("decoded", decoded(spark, model))
+    return back.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "log_prob", "alternatives",
+                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
