@@ -41,3 +41,10 @@ def test_odd_rows(docs, odd_docs):
     assert found.columns == table.columns
     assert sorted(map(str, found.collect())) == sorted(map(str, table.collect()))
     assert remove_boilerplate(docs([])).collect() == []
+
+
+def test_rows_without_an_id_keep_their_own_lines(docs):
+    """Half of the rows have no id; each loses the shared line and nothing else."""
+    rows = [(None if n % 2 else n, f"own line {n}\nshared by all sites", f"site{n}") for n in range(30)]
+    got = sorted(r.text for r in remove_boilerplate(docs(rows)).collect())
+    assert got == sorted(f"own line {n}" for n in range(30))

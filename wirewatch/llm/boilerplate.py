@@ -28,7 +28,7 @@ def page_lines(docs: DataFrame) -> DataFrame:
     Only lines that hold a word are listed.
     """
     worded = F.filter(F.split("text", "\n"), lambda line: F.regexp_like(line, F.lit(f"[^{SPACE[1:]}")))
-    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.col("source").alias("site"),
+    return docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("version"), F.col("source").alias("site"),
                        fingerprint("text").alias("print"),
                        F.transform(worded, lambda line: F.xxhash64(line)).alias("lines"))
 
@@ -78,13 +78,16 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float =
     pages = stored(page_lines(docs), "pages")
     counted = stored(pages.join(one_of_each_group(pages), "row", "left_semi")
                      .select("site", F.explode("lines").alias("line")), "lines")
-    found = (pages.select("doc_id", F.explode("lines").alias("line")).join(spread_lines(counted, min_sites), "line")
-             .groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("lines")))
-    marked = docs.select("doc_id", "text", F.struct("*").alias("row")).join(
-        found, F.col("doc_id").eqNullSafe(F.col("of")), "left")
+    # The text's hash tells rows without an id apart.
+    found = (pages.select("doc_id", "version", F.explode("lines").alias("line"))
+             .join(spread_lines(counted, min_sites), "line")
+             .groupBy(F.col("doc_id").alias("of"), F.col("version").alias("of_version"))
+             .agg(F.collect_set("line").alias("lines")))
+    marked = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("version"), F.struct("*").alias("row")).join(
+        found, F.col("id").eqNullSafe(F.col("of")) & (F.col("version") == F.col("of_version")), "left")
     columns = [F.coalesce("rest", "row.text").alias("text") if c == "text" else F.col(f"row.`{c}`")
                for c in docs.columns]
-    return marked.select("row", without_lines(max_share).alias("rest")).select(*columns)
+    return marked.select("row", without_lines(max_share, "row.text").alias("rest")).select(*columns)
 
 
 def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:

@@ -93,8 +93,9 @@ def scan_history(history: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULE
              .where(F.sha2("text", 256) == F.col("blob")).select("blob", "text"))
     scan_blobs(blobs, rules).write.mode("append").parquet(ledger)
 
-    known = (spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules") == version)
-             .dropDuplicates(["blob"]).select("blob", "findings"))
+    # Stored, so that Spark can split the paths of a blob with very many copies.
+    known = stored(spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules") == version)
+                   .dropDuplicates(["blob"]).select("blob", "findings"), "findings")
     return manifest.join(known, "blob").select("path", "findings")
 
 
