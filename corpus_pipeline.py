@@ -42,26 +42,26 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def with_position(docs: DataFrame) -> DataFrame:
-    """Number the rows of a sorted table in the order in which they were written, from 0.
+    """Each row as `document`, with its `position` in the order in which a sorted table was written, from 0.
 
     `docs` is read straight from the table's files. Spark reads large files first, so the order
     comes from the numbers in their names: that of the task, then that of the task's file.
     """
-    rows = docs.select("*", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("at"))
+    rows = docs.select(F.struct("*").alias("document"), F.col("_metadata.file_name").alias("file"),
+                       F.col("_metadata.row_index").alias("at"))
     # This window sees one row per file, not per document.
     earlier = Window.orderBy(*[F.regexp_extract("file", number, 1).cast("int") for number in (
         r"^part-(\d+)", r"-c(\d+)\.")]).rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("file").agg(F.count("*").alias("n")).select(
         "file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    return rows.join(F.broadcast(starts), "file").select(
-        *docs.columns, (F.col("start") + F.col("at")).alias("position"))
+    return rows.join(F.broadcast(starts), "file").select("document", (F.col("start") + F.col("at")).alias("position"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text into pieces, with its second-best segmentation and training position."""
     return with_position(docs).select(
-        "position", "doc_id", "source", encoded(spark, default_model()).alias("e")).select(
-        "position", "doc_id", "source", "e.*")
+        "position", "document.doc_id", "document.source",
+        encoded(spark, default_model(), text="document.text").alias("e")).select("position", "doc_id", "source", "e.*")
 
 
 STAGES = [
