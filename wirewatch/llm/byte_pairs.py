@@ -39,7 +39,7 @@ LATIN_PATTERN = re.compile(
     f"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
 # No piece reaches across a space before a printing character.
 SAFE_CUT = re.compile("[ ](?=[!-~])")
-MOST_PIECES = 400_000
+MOST_PIECES = 250_000
 LONGEST_AT_ONCE = 64
 PAIR_SLOT_BITS = 20
 PAIR_SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -279,32 +279,45 @@ def _encoder(name: str) -> BytePairEncoder:
     return BytePairEncoder(SparkFiles.get(name))
 
 
+def _encoded(encoder: BytePairEncoder, texts: pa.Array) -> pa.Array:
+    done, group, held = [], [], 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        held += len(group[-1])
+        if held > GROUP_CHARS:
+            done.append(encoder.encode_all(group))
+            group, held = [], 0
+    done.append(encoder.encode_all(group))
+    tokens, counts = (np.concatenate(c) for c in zip(*done))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], counts.cumsum()]), pa.int32()), tokens)
+
+
+def _decoded(texts: TokenTexts, ids: pa.Array) -> pa.Array:
+    return pa.array((texts.decode(row.values.to_numpy()) if row.is_valid else "" for row in ids), pa.string())
+
+
 def token_ids(spark: SparkSession, vocabulary: str, text: str = "text") -> Column:
     """Token ids of the whole text, without added begin or end tokens.
 
     `vocabulary` is the path of a byte-level BPE file in JSON; executors get a copy. Strings of
     its added tokens count as those tokens. Null and empty texts have no tokens.
     """
+    return round_trip(spark, vocabulary, text).getField("ids")
+
+
+def round_trip(spark: SparkSession, vocabulary: str, text: str = "text") -> Column:
+    """Token ids of the whole text as `ids`, and the text they decode to as `decoded`."""
     spark.sparkContext.addFile(vocabulary)
     name = os.path.basename(vocabulary)
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(name)
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def recode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, texts = _encoder(name), TokenTexts(SparkFiles.get(name))
         for batch in batches:
-            done, group, held = [], [], 0
-            for text in batch:
-                group.append(text.as_py() or "")
-                held += len(group[-1])
-                if held > GROUP_CHARS:
-                    done.append(encoder.encode_all(group))
-                    group, held = [], 0
-            done.append(encoder.encode_all(group))
-            tokens, counts = (np.concatenate(c) for c in zip(*done))
-            ends = np.concatenate([[0], counts.cumsum()])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens)
+            ids = _encoded(encoder, batch)
+            yield pa.StructArray.from_arrays([ids, _decoded(texts, ids)], ["ids", "decoded"])
 
-    return encode(F.col(text))
+    return recode(F.col(text))
 
 
 def token_text(spark: SparkSession, vocabulary: str, ids: str = "ids") -> Column:
@@ -316,8 +329,7 @@ def token_text(spark: SparkSession, vocabulary: str, ids: str = "ids") -> Column
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         texts = TokenTexts(SparkFiles.get(name))
         for batch in batches:
-            yield pa.array([texts.decode(row.values.to_numpy()) if row.is_valid else "" for row in batch],
-                           pa.string())
+            yield _decoded(texts, batch)
 
     return decode(F.col(ids))
 
@@ -329,8 +341,7 @@ def encoded_documents(spark: SparkSession, root: str, vocabulary: str | None = N
     default vocabulary is `byte_bpe_50k.json` in the folder that TOKENIZER_DIR names.
     """
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    coded = documents(spark, root).select("doc_id", token_ids(spark, vocabulary).alias("ids"))
-    both = coded.select("doc_id", "ids", token_text(spark, vocabulary).alias("decoded"))
+    both = documents(spark, root).select("doc_id", round_trip(spark, vocabulary).alias("e")).select("doc_id", "e.*")
     return both.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

@@ -311,17 +311,17 @@ def _model(name: str) -> PieceModel:
     return PieceModel(SparkFiles.get(name))
 
 
-def encoded(spark: SparkSession, model: str, n_best: int = 2, text: str = "text") -> Column:
+def encoded(spark: SparkSession, model: str, n_best: int = 2, text: str = "text", check: bool = False) -> Column:
     """Best segmentation of the whole text and the next `n_best` - 1, as a struct.
 
     `model` is the path of a model file with byte pieces; executors get a copy. Null and empty
     texts have no pieces. Every text survives decoding but for the sign that pieces use for a
-    space (U+2581), which comes back as one.
+    space (U+2581), which comes back as one; `check` adds whether it did, as `restored`.
     """
     spark.sparkContext.addFile(model)
     name = os.path.basename(model)
 
-    @F.pandas_udf(ENCODING)
+    @F.pandas_udf(ENCODING + (",restored boolean" if check else ""))
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = _model(name)
         for batch in batches:
@@ -333,7 +333,10 @@ def encoded(spark: SparkSession, model: str, n_best: int = 2, text: str = "text"
                     rows += pieces.encode_all(group, n_best)
                     group, held = [], 0
             rows += pieces.encode_all(group, n_best)
-            yield pd.DataFrame(rows, columns=["pieces", "log_prob", "alternatives"])
+            found = pd.DataFrame(rows, columns=["pieces", "log_prob", "alternatives"])
+            if check:
+                found["restored"] = [pieces.decode(row[0]) == (text or "") for row, text in zip(rows, batch)]
+            yield found
 
     return encode(F.col(text))
 
@@ -360,7 +363,5 @@ def default_model() -> str:
 def document_pieces(spark: SparkSession, root: str, model: str | None = None, n_best: int = 3) -> DataFrame:
     """Every document's pieces with the next best segmentations, and whether they decode to its text."""
     model = model or default_model()
-    coded = documents(spark, root).select("doc_id", "text", encoded(spark, model, n_best).alias("e"))
-    back = coded.select("doc_id", "text", "e.*").withColumn("decoded", decoded(spark, model))
-    return back.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", "log_prob", "alternatives",
-                       (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    return (documents(spark, root).select("doc_id", encoded(spark, model, n_best, check=True).alias("e"))
+            .select("doc_id", F.size("e.pieces").alias("n_pieces"), "e.*"))
