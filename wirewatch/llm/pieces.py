@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush, nsmallest
 from itertools import chain
@@ -37,7 +37,7 @@ WORDS_AT_ONCE = 8192
 UNKNOWN_PENALTY = 10.0
 LONGEST_AT_ONCE = 64
 SLOT_BITS = 18
-GROUP_CHARS = 1 << 19
+GROUP_CHARS = 1 << 18
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 ENCODING = ("pieces array<int>, log_prob double, alternatives array<struct<"
             "log_prob:double,changes:array<struct<at:int,length:int,pieces:array<int>>>>>")
@@ -306,6 +306,19 @@ def runners_up(words: list, wanted: int) -> list[tuple[float, list[dict]]]:
                     for n, k in changes]) for loss, changes in best]
 
 
+def text_groups(texts: Iterable[str | None]) -> Iterator[list[str]]:
+    """All texts in order, in groups that end once they hold over GROUP_CHARS characters."""
+    group, held = [], 0
+    for text in texts:
+        group.append(text or "")
+        held += len(group[-1])
+        if held > GROUP_CHARS:
+            yield group
+            group, held = [], 0
+    if group:
+        yield group
+
+
 @lru_cache(2)
 def _model(name: str) -> PieceModel:
     return PieceModel(SparkFiles.get(name))
@@ -325,18 +338,12 @@ def encoded(spark: SparkSession, model: str, n_best: int = 2, text: str = "text"
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         pieces = _model(name)
         for batch in batches:
-            rows, group, held = [], [], 0
-            for text in batch:
-                group.append(text or "")
-                held += len(group[-1])
-                if held > GROUP_CHARS:
-                    rows += pieces.encode_all(group, n_best)
-                    group, held = [], 0
-            rows += pieces.encode_all(group, n_best)
-            found = pd.DataFrame(rows, columns=["pieces", "log_prob", "alternatives"])
-            if check:
-                found["restored"] = [pieces.decode(row[0]) == (text or "") for row, text in zip(rows, batch)]
-            yield found
+            # One answer a group: a worker never holds the pieces of a whole batch.
+            for group in text_groups(batch):
+                found = pd.DataFrame(pieces.encode_all(group, n_best), columns=["pieces", "log_prob", "alternatives"])
+                if check:
+                    found["restored"] = [pieces.decode(row) == text for row, text in zip(found["pieces"], group)]
+                yield found
 
     return encode(F.col(text))
 
