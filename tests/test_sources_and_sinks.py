@@ -1,4 +1,4 @@
-"""Dimension loads, the alert store's table maintenance, message publishing, the feed."""
+"""Dimension loads, the alert table, message publishing, the feed."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from landed_tables import data_dir
 from wirewatch.operators import alerts as alert_ops
 from wirewatch.operators import messages as msg_ops
-from wirewatch.sinks.alert_store import AlertStore
+from wirewatch.sinks.alert_table import AlertTable
 from wirewatch.sinks.messages import publish_to_folder
 from wirewatch.sources import tables
 from wirewatch.sources.dimensions import load_watchlist, read_roster, roster_names
@@ -55,26 +55,23 @@ def test_roster_documents_with_missing_keys(spark):
     assert got == [("1", "Sam", "N/A"), ("2", "N/A", "Lee"), ("3", "N/A", " Ada ")]
 
 
-def test_store_created_once_and_compaction_keeps_content(spark):
+def test_alert_table_is_created_once_and_takes_each_epoch_once(spark):
     root = data_dir("sf0.001")
-    store = AlertStore(spark, tempfile.mkdtemp(prefix="store-") + "/alerts")
+    store = AlertTable(spark, tempfile.mkdtemp(prefix="store-") + "/alerts")
     stored = tables.alerts(spark, root)
-    store.create(seed=stored)
-    store.create(seed=stored.limit(1))
-    assert store.versions() == [0] and store.read().count() == stored.count()
+    store.create(stored)
+    store.create(stored.limit(1))
+    assert store.read().count() == stored.count()
     new = stored.limit(3).select(
         "id", F.lit("2030-01-01 00:00:00").cast("timestamp").alias("ts_utc"),
         *[c for c in stored.columns if c not in ("id", "ts_utc")],
         F.lit(1).cast("bigint").alias("batch_id"), F.lit(0).alias("src_partition"),
         F.lit(5).cast("bigint").alias("src_offset"))
-    delta = alert_ops.first_per_id(alert_ops.ranked_rows(new, alert_ops.arrival(F.lit(7)), 1))
-    store.write_delta(7, delta)
+    ranked = alert_ops.ranked_rows(new, alert_ops.arrival(F.lit(7)), 1)
+    store.write(7, ranked)
     before = sorted(store.read().collect())
     assert sum(1 for r in before if r.ts_utc.year == 2030) == 3
-    store.compact()
-    assert store.versions() == [0, 1]
-    assert sorted(store.read().collect()) == before
-    store.write_delta(7, delta)
+    store.write(7, ranked)
     assert sorted(store.read().collect()) == before
 
 
@@ -88,9 +85,9 @@ def test_published_folder_reads_back_as_topic(spark):
 def test_feed_publishes_only_changes(spark):
     root = data_dir("sf0.001")
     work = tempfile.mkdtemp(prefix="feed-")
-    store = AlertStore(spark, f"{work}/alerts")
+    store = AlertTable(spark, f"{work}/alerts")
     stored = tables.alerts(spark, root)
-    store.create(seed=stored)
+    store.create(stored)
     feed = FeedPublisher(spark, store, f"{work}/feed", size=5)
     feed.publish_initial()
     feed.publish_initial()
@@ -103,8 +100,7 @@ def test_feed_publishes_only_changes(spark):
             *[c for c in stored.columns if c not in ("id", "ts_utc")],
             F.lit(epoch).cast("bigint").alias("batch_id"), F.lit(0).alias("src_partition"),
             F.lit(epoch).cast("bigint").alias("src_offset"))
-        delta = alert_ops.first_per_id(alert_ops.ranked_rows(rows, alert_ops.arrival(F.lit(epoch)), 1))
-        store.write_delta(epoch, delta)
+        store.write(epoch, alert_ops.ranked_rows(rows, alert_ops.arrival(F.lit(epoch)), 1))
         feed.after_batch(epoch)
 
     oldest = [r.id for r in stored.orderBy("ts_utc").limit(2).collect()]

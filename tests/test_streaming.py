@@ -14,7 +14,7 @@ from landed_tables import data_dir
 from wirewatch.operators.screening import cleared
 from wirewatch.plans import runs
 from wirewatch.plans.common import screened_transfers, watchlist
-from wirewatch.sinks.alert_store import AlertStore
+from wirewatch.sinks.alert_table import AlertTable
 from wirewatch.sinks.archive import read_lines
 from wirewatch.sources import tables
 from wirewatch.streaming import sources
@@ -51,8 +51,8 @@ def _split_transfers(spark, root: str, pieces: int) -> list[str]:
 
 
 def _run(spark, root, work):
-    store = AlertStore(spark, f"{work}/alerts")
-    store.create(seed=tables.alerts(spark, root))
+    store = AlertTable(spark, f"{work}/alerts")
+    store.create(tables.alerts(spark, root))
     return ScreeningRun(watchlist=watchlist(spark, root),
                         read_roster=lambda: tables.read_table(spark, root, "agents"),
                         store=store, archive_root=f"{work}/archive")
@@ -84,17 +84,17 @@ def test_stop_and_restart_lose_and_repeat_nothing(spark):
         shutil.copy(f, f"{one_go_src}/piece-{i}.parquet")
     one_go = tempfile.mkdtemp(prefix="one-go-")
     run = _run(spark, root, one_go)
-    run_to_end(sources.transfer_file_stream(spark, one_go_src, 1), run, f"{one_go}/checkpoint")
+    run_to_end(sources.transfer_file_stream(spark, one_go_src, 1), run)
 
     again = tempfile.mkdtemp(prefix="restart-")
     for i, f in enumerate(files[:2]):
         shutil.copy(f, f"{restart_src}/piece-{i}.parquet")
     first = _run(spark, root, again)
-    run_to_end(sources.transfer_file_stream(spark, restart_src, 1), first, f"{again}/checkpoint")
+    run_to_end(sources.transfer_file_stream(spark, restart_src, 1), first)
     for i, f in enumerate(files[2:], start=2):
         shutil.copy(f, f"{restart_src}/piece-{i}.parquet")
     second = _run(spark, root, again)
-    run_to_end(sources.transfer_file_stream(spark, restart_src, 1), second, f"{again}/checkpoint")
+    run_to_end(sources.transfer_file_stream(spark, restart_src, 1), second)
 
     assert _kept_ids(run.store.read()) == _kept_ids(second.store.read())
     assert second.store.read().count() == run.store.read().count()
@@ -126,7 +126,7 @@ def test_empty_micro_batch_writes_nothing(spark):
     work = tempfile.mkdtemp(prefix="empty-")
     run = _run(spark, root, work)
     run.process(tables.transfers(spark, root).where(F.lit(False)), 3, F.current_timestamp())
-    assert run.store.deltas(-1) is None
+    assert run.store.rows().where("epoch >= 0").isEmpty()
     assert not os.path.exists(f"{work}/archive")
 
 
@@ -148,41 +148,30 @@ def test_topic_stream_keeps_stored_alerts_and_unique_ids(spark):
     assert kept.count() == 0
 
 
-def test_store_refuses_a_second_checkpoint(spark):
-    import pytest
-    work = tempfile.mkdtemp(prefix="bind-")
-    store = AlertStore(spark, f"{work}/alerts")
-    store.bind_checkpoint(f"{work}/checkpoint-a")
-    store.bind_checkpoint(f"{work}/checkpoint-a")
-    with pytest.raises(ValueError):
-        store.bind_checkpoint(f"{work}/checkpoint-b")
+def test_a_table_made_from_another_holds_the_same_alerts(spark):
+    root = data_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="folded-")
+    before = runs._landed_stream(spark, root, runs.Outputs(work)).store.read()
+    folded = AlertTable(spark, f"{work}/folded")
+    folded.create(before)
+    assert sorted(folded.read().collect()) == sorted(before.collect())
+    assert [r.epoch for r in folded.rows().select("epoch").distinct().collect()] == [-1]
 
 
-def test_periodic_compaction_keeps_the_table(spark):
-    root = data_dir("sf0.001")
-    files = _split_transfers(spark, root, 3)
-    src = tempfile.mkdtemp(prefix="src-")
-    for i, f in enumerate(files):
-        shutil.copy(f, f"{src}/piece-{i}.parquet")
-    plain, compacting = tempfile.mkdtemp(prefix="plain-"), tempfile.mkdtemp(prefix="compact-")
-    first = _run(spark, root, plain)
-    first.compact_every = None
-    run_to_end(sources.transfer_file_stream(spark, src, 1), first, f"{plain}/checkpoint")
-    second = _run(spark, root, compacting)
-    second.compact_every = 1
-    run_to_end(sources.transfer_file_stream(spark, src, 1), second, f"{compacting}/checkpoint")
-    assert len(second.store.versions()) > 1
-    assert _kept_ids(second.store.read()) == _kept_ids(first.store.read())
-
-
-def test_compaction_keeps_the_table(spark):
-    root = data_dir("sf0.001")
-    outputs = runs.Outputs(tempfile.mkdtemp(prefix="compaction-"))
-    store = runs._landed_stream(spark, root, outputs).store
-    before = store.read()
-    store.compact()
-    assert store.versions() == [0, 1]
-    assert store.read().exceptAll(before).isEmpty() and before.exceptAll(store.read()).isEmpty()
+def test_latest_delivers_only_what_arrives_after_the_first_start(spark):
+    messages = tables.transfer_messages(spark, data_dir("sf0.001"))
+    captured, output = tempfile.mkdtemp(prefix="captured-"), tempfile.mkdtemp(prefix="delivered-")
+
+    def land(rows):
+        rows.coalesce(1).write.mode("append").parquet(captured)
+
+    land(messages.where("offset % 3 = 0"))
+    assert runs.ingest_messages(spark, captured, output).count() == 0
+    for remainder in (1, 2):
+        land(messages.where(F.col("offset") % 3 == remainder))
+        got = runs.ingest_messages(spark, captured, output)
+        want = messages.where(F.col("offset") % 3 > 0).where(F.col("offset") % 3 <= remainder)
+        assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
 
 
 def test_live_feed_ends_at_the_final_table(spark):
@@ -245,7 +234,7 @@ def test_failure_between_the_two_writes_then_restart(spark, monkeypatch):
         shutil.copy(f, f"{src}/piece-{i}.parquet")
     clean = tempfile.mkdtemp(prefix="clean-")
     reference = _run(spark, root, clean)
-    run_to_end(sources.transfer_file_stream(spark, src, 1), reference, f"{clean}/checkpoint")
+    run_to_end(sources.transfer_file_stream(spark, src, 1), reference)
 
     crashed = tempfile.mkdtemp(prefix="crash-")
     real_write = stream_module.write_objects
@@ -260,9 +249,9 @@ def test_failure_between_the_two_writes_then_restart(spark, monkeypatch):
     monkeypatch.setattr(stream_module, "write_objects", failing_write)
     first = _run(spark, root, crashed)
     with pytest.raises(Exception):
-        run_to_end(sources.transfer_file_stream(spark, src, 1), first, f"{crashed}/checkpoint")
+        run_to_end(sources.transfer_file_stream(spark, src, 1), first)
     second = _run(spark, root, crashed)
-    run_to_end(sources.transfer_file_stream(spark, src, 1), second, f"{crashed}/checkpoint")
+    run_to_end(sources.transfer_file_stream(spark, src, 1), second)
 
     assert _kept_ids(second.store.read()) == _kept_ids(reference.store.read())
     assert second.store.read().count() == reference.store.read().count()

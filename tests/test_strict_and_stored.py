@@ -14,7 +14,8 @@ from wirewatch.operators.archive import chunk_digits, day_digits
 from wirewatch.operators.messages import decode, encode
 from wirewatch.plans import archive, messages, reports, runs, screening
 from wirewatch.schemas import ALERT_SCHEMA
-from wirewatch.sinks.alert_store import AlertStore
+from wirewatch.operators.alerts import ranked_rows
+from wirewatch.sinks.alert_table import AlertTable
 from wirewatch.streaming import sources
 
 # Broken on purpose: none is exactly one JSON object.
@@ -55,18 +56,19 @@ def test_archive_names_never_repeat(spark):
 
 
 @pytest.mark.parametrize("fails", ["first", "later"])
-def test_store_commits_after_a_failed_write(spark, fails):
-    store = AlertStore(spark, tempfile.mkdtemp(prefix="store-"))
-    table = spark.createDataFrame([], ALERT_SCHEMA)
+def test_a_failed_write_leaves_the_alert_table_as_it_was(spark, fails):
+    stored = reports.tables.alerts(spark, data_dir("sf0.001"))
+    table = AlertTable(spark, tempfile.mkdtemp(prefix="alerts-"))
     if fails == "later":
-        store.create()
-    broken = table.sparkSession.range(1).select(
+        table.create(stored)
+    before = table.read().count()
+    broken = spark.range(1).select(
         *[F.raise_error(F.lit("disk full")).cast(f.dataType).alias(f.name) for f in ALERT_SCHEMA.fields])
     with pytest.raises(Exception, match="disk full"):
-        store.commit(broken)
-    os.makedirs(f"{store.root}/snapshots/v=7")  # what a killed job may leave
-    store.create()
-    assert store.commit(table) > 7 and store.read().count() == 0
+        table.write(0, ranked_rows(broken, None, 1)) if fails == "later" else table.create(broken)
+    assert table.read().count() == before
+    table.create(stored)
+    assert table.read().count() == stored.count()
 
 
 def test_jobs_return_what_they_stored(spark):
@@ -101,4 +103,4 @@ def test_topic_service_passes_its_settings(spark, monkeypatch):
     query.processAllAvailable()
     query.stop()
     assert asked == {"brokers": "broker:9092", "topic": "transfers", "starting": "latest", "bound": 1_000_000}
-    assert AlertStore(spark, f"{output}/alerts").read().count() > 0
+    assert AlertTable(spark, f"{output}/alerts").read().count() > 0

@@ -30,16 +30,21 @@ SERIES = ["metric", "labels"]
 def select_series(samples: DataFrame, metric: str,
                   matchers: list[tuple[str, str, str]] = ()) -> DataFrame:
     """Samples of `metric` whose labels satisfy every (label, '=' or '!=', value)."""
-    rows = samples.where(F.col("metric") == F.lit(metric))
+    return samples.where(in_series(metric, matchers))
+
+
+def in_series(metric: str, matchers: list[tuple[str, str, str]] = ()) -> Column:
+    """Whether a sample is of `metric` and its labels satisfy all matchers."""
+    wanted = F.col("metric") == F.lit(metric)
     for name, op, value in matchers:
         current = label(F.col("labels"), name)
         if op == "=":
-            rows = rows.where(current == F.lit(value))
+            wanted &= current == F.lit(value)
         elif op == "!=":
-            rows = rows.where(current != F.lit(value))
+            wanted &= current != F.lit(value)
         else:
             raise ValueError(f"unsupported matcher {op!r}")
-    return rows
+    return wanted
 
 
 def canonical(samples: DataFrame) -> DataFrame:
@@ -58,7 +63,7 @@ def last_eval_us(samples: DataFrame) -> Column:
     return samples.select(F.unix_micros(F.max("ts"))).scalar()
 
 
-def _eval_times(ts_us: Column, first_us: Column, last_us: Column, step_s: int) -> Column:
+def eval_times(ts_us: Column, first_us: Column, last_us: Column, step_s: int) -> Column:
     """Whole-step evaluation times in [first_us, last_us], in microseconds (may be empty)."""
     step = step_s * _US
     start = F.ceil(first_us / F.lit(step)) * F.lit(step)
@@ -70,7 +75,7 @@ def _eval_times(ts_us: Column, first_us: Column, last_us: Column, step_s: int) -
 def _explode_times(samples: DataFrame, ts_us: Column, upper: Column, step_s: int) -> DataFrame:
     exploded = samples.select(
         *SERIES, "ts", "value",
-        F.explode(_eval_times(ts_us, ts_us, upper, step_s)).alias("_eval_us"))
+        F.explode(eval_times(ts_us, ts_us, upper, step_s)).alias("_eval_us"))
     return exploded.withColumn("eval_ts", F.timestamp_micros("_eval_us")).drop("_eval_us")
 
 
@@ -101,7 +106,11 @@ def rate(samples: DataFrame, last_us: Column, range_s: int = RANGE_S,
     ts_us = F.unix_micros("ts")
     upper = F.least(ts_us + F.lit(range_s * _US), last_us)
     distinct = distinct_samples(samples.where(~F.isnan("value")))
-    exploded = _explode_times(distinct, ts_us, upper, step_s)
+    return range_rates(_explode_times(distinct, ts_us, upper, step_s), range_s)
+
+
+def range_rates(exploded: DataFrame, range_s: int = RANGE_S) -> DataFrame:
+    """Rates from the distinct samples in range of each `eval_ts`."""
     window = Window.partitionBy("eval_ts", *SERIES).orderBy("ts", "value")
     prev_v = F.lag("value").over(window)
     stepped = exploded.select(

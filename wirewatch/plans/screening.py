@@ -18,7 +18,7 @@ from wirewatch.operators import reports as report_ops
 from wirewatch.operators.screening import DEFAULT_THRESHOLD, cleared, suspicious
 from wirewatch.plans.common import normalized_transfers, prepare, roster, screened_transfers, watchlist
 from wirewatch.session import work_root
-from wirewatch.sinks.alert_store import AlertStore
+from wirewatch.sinks.alert_table import AlertTable
 from wirewatch.sources import tables
 from wirewatch.sources.dimensions import Dimension, roster_names
 
@@ -239,10 +239,10 @@ def alerts_first_wins(spark: SparkSession, root: str) -> DataFrame:
 
 def alerts_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge this run's alerts into the stored table in one commit; the table read back."""
-    store = AlertStore(spark, work_root(spark, "alerts"))
-    store.create(seed=tables.alerts(spark, root))
-    store.commit(alert_ops.upsert(store.read(), _alerts(spark, root)))
-    return store.read()
+    table = AlertTable(spark, work_root(spark, "alerts"))
+    table.create(tables.alerts(spark, root))
+    table.write(0, alert_ops.ranked_rows(_alerts(spark, root), alert_ops.arrival(), 1))
+    return table.read()
 
 
 def roster_scan(spark: SparkSession, root: str) -> DataFrame:

@@ -68,11 +68,7 @@ class FeedPublisher:
     def after_batch(self, epoch: int) -> None:
         """Publish the feed after `epoch` if its (rank, id, ts_utc) list changed."""
         last = self._last()
-        delta = self.store.deltas(epoch - 1)
-        touched = (delta.where(F.col("epoch") == epoch).select("id", "ts_utc")
-                   if delta is not None else None)
-        if touched is None:
-            return
+        touched = self.store.rows().where(F.col("epoch") == epoch).select("id", "ts_utc")
         top_ids = [r.id for r in touched.orderBy(*feed_order()).limit(self.size).collect()]
         current = self.store.read().where(F.col("id").isin(top_ids)).select(*ALERT_COLUMNS)
         if last is None:

@@ -4,7 +4,7 @@ Each micro-batch (or the whole landed table in a batch run) is normalised and sc
 once and kept in executor storage for its two outputs, written in order:
 
 1. alerts: suspicious rows become alerts (fresh ids, reviewer, money); the batch's alerts,
-   one row per id, are committed to the alert store as this epoch's delta;
+   one row per id, are written as this epoch's part of the alert table;
 2. archive: cleared rows become JSON-lines objects of at most 20 rows per source
    partition, written only after the alerts are committed.
 
@@ -27,7 +27,7 @@ from wirewatch.operators import alerts as alert_ops
 from wirewatch.operators import archive as archive_ops
 from wirewatch.operators.screening import (DEFAULT_THRESHOLD, cleared, normalize_transfers,
                                            screen, suspicious)
-from wirewatch.sinks.alert_store import AlertStore
+from wirewatch.sinks.alert_table import AlertTable
 from wirewatch.sinks.archive import epoch_folder, write_objects
 from wirewatch.sources.dimensions import Dimension, indexed_roster
 from wirewatch.streaming.feed import FeedPublisher
@@ -43,14 +43,11 @@ class ScreeningRun:
 
     watchlist: Dimension
     read_roster: Callable[[], DataFrame]
-    store: AlertStore
+    store: AlertTable
     archive_root: str
     threshold: float = DEFAULT_THRESHOLD
     chunk_size: int = archive_ops.CHUNK_SIZE
     feed: FeedPublisher | None = None
-    # Fold the accumulated deltas into a new table version every this many epochs, so
-    # reading the table never merges an unbounded number of deltas.
-    compact_every: int | None = 100
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         self.process(batch, epoch)
@@ -75,11 +72,9 @@ class ScreeningRun:
                 built = alert_ops.build_alerts(flagged, roster, F.col(CLOCK),
                                                namespace=F.lit(f"epoch-{epoch}"))
                 ranked = alert_ops.ranked_rows(built, alert_ops.arrival(F.lit(epoch)), 1)
-                self.store.write_delta(epoch, alert_ops.first_per_id(ranked))
+                self.store.write(epoch, ranked)
                 if self.feed is not None:
                     self.feed.after_batch(epoch)
-                if self.compact_every and epoch > 0 and epoch % self.compact_every == 0:
-                    self.store.compact()
             passed = cleared(screened)
             if not passed.isEmpty():
                 per_batch = passed.withColumns({
@@ -91,28 +86,27 @@ class ScreeningRun:
             screened.unpersist()
 
 
-def start_stream(source: DataFrame, run: ScreeningRun, checkpoint: str,
+def start_stream(source: DataFrame, run: ScreeningRun,
                  trigger: dict | None = None, query_name: str | None = None):
     """Start the screening stream: stamp the micro-batch clock, then run each batch.
 
     `current_timestamp()` evaluated in the stream is the micro-batch's logged time, so a
     replayed batch gets the same clock it had the first time.
     """
-    run.store.bind_checkpoint(checkpoint)
     stamped = source.withColumn(CLOCK, F.current_timestamp())
     writer = (stamped.writeStream
               .foreachBatch(run)
               .outputMode("update")
-              .option("checkpointLocation", checkpoint)
+              .option("checkpointLocation", run.store.checkpoint)
               .trigger(**(trigger or {"processingTime": "5 seconds"})))
     if query_name:
         writer = writer.queryName(query_name)
     return writer.start()
 
 
-def run_to_end(source: DataFrame, run: ScreeningRun, checkpoint: str) -> None:
+def run_to_end(source: DataFrame, run: ScreeningRun) -> None:
     """Process everything available now, then stop (a drained, restartable run)."""
-    query = start_stream(source, run, checkpoint, {"availableNow": True})
+    query = start_stream(source, run, {"availableNow": True})
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -121,13 +115,13 @@ def run_to_end(source: DataFrame, run: ScreeningRun, checkpoint: str) -> None:
 def batch_run(spark: SparkSession, transfers: DataFrame, run: ScreeningRun) -> DataFrame:
     """The landed table screened as a whole, each row's clock its own ingest time.
 
-    Alerts are merged into the store as a new snapshot (written whole, then made current)
-    and cleared rows archived by (batch_id, source partition) with day-unique names. The
-    archive folder belongs to this input: a rerun on the same input replaces it whole.
+    Its alerts join the alert table as one micro-batch, and cleared rows are archived by (batch_id, source partition) with day-unique names. The
+    table and the archive folder belong to this input: a rerun on it changes nothing. The input
+    is read once for each output, which costs less than storing all of it.
     """
     screened = screen(normalize_transfers(transfers), run.watchlist, run.threshold)
     built = alert_ops.build_alerts(suspicious(screened), indexed_roster(run.read_roster()))
-    run.store.commit(alert_ops.upsert(run.store.read(), built))
+    run.store.write(0, alert_ops.ranked_rows(built, alert_ops.arrival(), 1))
     lines = archive_ops.archive_lines(cleared(screened), run.chunk_size)
     write_objects(archive_ops.archive_objects(lines), run.archive_root)
     return run.store.read()

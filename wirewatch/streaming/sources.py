@@ -8,8 +8,12 @@ either way. A checkpoint keeps the read position, so a restart resumes where it
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from wirewatch.schemas import LANDED_TRANSFER_SCHEMA, MESSAGE_SCHEMA
+from wirewatch.schemas import LANDED_TRANSFER_SCHEMA, MESSAGE_SCHEMA, METRIC_SAMPLE_SCHEMA
+
+# Files per micro-batch, so that a first start on a full folder does not read it all at once.
+MOST_FILES = 1000
 
 
 def streamable_path(spark: SparkSession, path: str) -> str:
@@ -40,26 +44,23 @@ def topic_stream(spark: SparkSession, brokers: str, topic: str, starting: str =
     return reader.load().select(*MESSAGE_SCHEMA.fieldNames())
 
 
-def message_file_stream(spark: SparkSession, path: str, starting: str = "earliest",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Captured topic messages in Parquet files, read as a stream in file order.
-
-    A file source has no offsets, so it always starts from the files already present;
-    'latest' is only meaningful for the topic source and is refused here.
-    """
-    if starting != "earliest":
-        raise ValueError("file streams start from the earliest file; use the topic source "
-                         "for 'latest'")
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(streamable_path(spark, path))
-
-
-def transfer_file_stream(spark: SparkSession, path: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed transfer files read as a stream, every row once."""
-    reader = spark.readStream.schema(LANDED_TRANSFER_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(streamable_path(spark, path))
+def file_stream(spark: SparkSession, path: str, schema: StructType,
+                max_files_per_trigger: int = MOST_FILES) -> DataFrame:
+    """Parquet files read as a stream, oldest first and every row once. A file is never split."""
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
+            .parquet(streamable_path(spark, path)))
+
+
+def message_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int = MOST_FILES) -> DataFrame:
+    """Captured topic messages in Parquet files."""
+    return file_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
+
+
+def transfer_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int = MOST_FILES) -> DataFrame:
+    """Landed transfer files."""
+    return file_stream(spark, path, LANDED_TRANSFER_SCHEMA, max_files_per_trigger)
+
+
+def metric_file_stream(spark: SparkSession, path: str, max_files_per_trigger: int = MOST_FILES) -> DataFrame:
+    """Scraped metric samples in Parquet files."""
+    return file_stream(spark, path, METRIC_SAMPLE_SCHEMA, max_files_per_trigger)
