@@ -1,4 +1,4 @@
-"""Strict message decoding, exact archive names, and an alert store that outlives failed writes."""
+"""Strict message decoding, exact archive names, and an alert table that outlives failed writes."""
 
 from __future__ import annotations
 
