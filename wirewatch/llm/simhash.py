@@ -85,7 +85,8 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
                           F.col("print").alias("a"))
     copies = placed.select("side", "half", F.col("print").alias("b"), F.explode("flips").alias("flip")
                            ).select("side", F.col("half").bitwiseXOR(F.col("flip")).alias("anchor"), "b")
-    return (homes.join(copies, ["side", "anchor"])
+    # Merged, since Spark plans by the size before `explode` and would send all copies to every task.
+    return (homes.join(copies.hint("merge"), ["side", "anchor"])
             .where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2))
             .select("a", "b"))
 
@@ -94,7 +95,7 @@ def _fingerprint_groups(prints: DataFrame, least: Column) -> DataFrame:
     """Every `print` with its group's `root` and the smallest value of `least` among its rows."""
     first = prints.groupBy("print").agg(F.min(least).alias("first"))
     roots = connected_components(fingerprint_links(first.select("print")))
-    return (first.join(roots.withColumnRenamed("node", "print"), "print", "left")
+    return (first.join(roots.withColumnRenamed("node", "print").hint("merge"), "print", "left")
             .select("print", "first", F.coalesce("root", "print").alias("root")))
 
 
@@ -120,8 +121,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     prints = stored(docs.select("doc_id", fingerprint("text", shingle_words).alias("print")), "prints")
     placed = _fingerprint_groups(prints, F.col("doc_id"))
     lowest = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = placed.join(lowest, "root").select("print", "component_id")
-    return prints.join(groups, "print").select("doc_id", "print", "component_id")
+    groups = placed.join(lowest.hint("merge"), "root").select("print", "component_id")
+    return prints.join(groups.hint("merge"), "print").select("doc_id", "print", "component_id")
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

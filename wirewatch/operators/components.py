@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     `edges` has two comparable columns `a` and `b`. Alternating large-star and small-star
     steps hang every node under its smallest neighbour until only stars are left; the
     number of edges never grows, and each step is two aggregations that combine on the map
-    side. Self-links and repeated links are harmless; nodes without a link do not appear.
+    side. Both sides of each join grow with the graph, so they are merged, never broadcast. Self-links and repeated links are harmless; nodes without a link do not appear.
     """
     links = stored(
         edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -23,10 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low"))
-        large = (both.join(lowest, "a").where("b > a")
+        large = (both.join(lowest.hint("merge"), "a").where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct())
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = (large.join(lowest, "a")
+        small = (large.join(lowest.hint("merge"), "a")
                  .select(F.explode(F.array(F.struct("a", F.col("low").alias("b")),
                                            F.struct(F.col("b").alias("a"), F.col("low").alias("b"))))
                          .alias("e")).select("e.*").where("a <> b").distinct())
