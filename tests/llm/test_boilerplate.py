@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from llm_rows import prose
 
+from wirewatch.llm import boilerplate
 from wirewatch.llm.boilerplate import remove_boilerplate
+from wirewatch.session import stored
 
 
 def test_lines_on_enough_sites_go(docs):
@@ -48,3 +50,17 @@ def test_rows_without_an_id_keep_their_own_lines(docs):
     rows = [(None if n % 2 else n, f"own line {n}\nshared by all sites", f"site{n}") for n in range(30)]
     got = sorted(r.text for r in remove_boilerplate(docs(rows)).collect())
     assert got == sorted(f"own line {n}" for n in range(30))
+
+
+def test_pages_of_each_group_are_never_broadcast(spark, monkeypatch):
+    # As many pages may stay as there are; Spark would guess their size from compressed files.
+    plans = []
+
+    def kept(rows, purpose):
+        plans.append((purpose, rows._jdf.queryExecution().sparkPlan().toString()))
+        return stored(rows, purpose)
+
+    monkeypatch.setattr(boilerplate, "stored", kept)
+    docs = spark.range(50).selectExpr("id as doc_id", "cast(id % 12 as string) as source", "concat('page ', id) as text")
+    assert boilerplate.remove_boilerplate(docs).count() == 50
+    assert "Broadcast" not in dict(plans)["lines"]

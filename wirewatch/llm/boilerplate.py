@@ -76,7 +76,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, max_share: float =
     cleaned too; null and empty texts return as they are, repeated rows each by itself.
     """
     pages = stored(page_lines(docs), "pages")
-    counted = stored(pages.join(one_of_each_group(pages), "row", "left_semi")
+    counted = stored(pages.join(one_of_each_group(pages).hint("merge"), "row", "left_semi")
                      .select("site", F.explode("lines").alias("line")), "lines")
     # The text's hash tells rows without an id apart.
     found = (pages.select("doc_id", "version", F.explode("lines").alias("line"))
