@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import os
 import tempfile
 
 import pytest
@@ -16,7 +17,7 @@ from wirewatch.operators.feed_history import dense_index, feed_changes
 from wirewatch.operators.screening import cleared, suspicious
 from wirewatch.plans import archive as plans
 from wirewatch.plans.common import screened_transfers
-from wirewatch.sinks.archive import read_lines, write_objects
+from wirewatch.sinks.archive import LISTED, read_lines, write_objects
 from wirewatch.sources import tables
 
 
@@ -150,3 +151,19 @@ def test_feed_history_empty_start_is_one_null_row(spark):
     touches = spark.createDataFrame([], "batch_id bigint, id string, ts_utc timestamp")
     got = [tuple(r) for r in feed_changes(spark, stored, touches, tempfile.mkdtemp()).collect()]
     assert got == [(-1, None, None, None)]
+
+
+def test_objects_are_named_files_in_one_folder_a_day(spark):
+    # Lines are made up for the test. The folder's name needs quoting in a URI.
+    objects = spark.createDataFrame(
+        [(1, 0, n, "2026-05-04", "bc-transaction-2026-05-04", f"2026-05-04-transaction-{n}.txt", f"é {n}\n\nlast")
+         for n in range(50)], f"{LISTED}, content string")
+    out = tempfile.mkdtemp(prefix="a day %20 ü-")
+    write_objects(objects, out)
+    write_objects(objects.where("chunk_no < 30"), out)
+    day = f"{out}/_objects/bc-transaction-2026-05-04"
+    assert sorted(os.listdir(day)) == sorted(f"2026-05-04-transaction-{n}.txt" for n in range(30))
+    with open(f"{day}/2026-05-04-transaction-7.txt", encoding="utf-8") as file:
+        assert file.read() == "é 7\n\nlast"
+    back = sorted((r.chunk_no, r.line_no, r.line) for r in read_lines(spark, out).collect())
+    assert back == [(n, i, line) for n in range(30) for i, line in enumerate((f"é {n}", "", "last"))]
