@@ -182,3 +182,12 @@ def test_archive_screened_again(spark):
     for i in new:
         r = after[i]
         assert (r.datetime_norm, r.creditor_name, r.debtor_account, r.creditor_country) in payload[i]
+
+
+def test_a_busy_account_is_summed_once(spark):
+    """A frame that slides is summed anew for each transfer, so it must not be used."""
+    table = spark.createDataFrame([], "src_partition int, src_offset bigint, creditor_account string, "
+                                  "ingest_ts timestamp, amount_usd double, on_watchlist boolean")
+    plan = structured_transfers(table)._jdf.queryExecution().analyzed().toString()
+    assert "RangeFrame, unboundedpreceding$(), currentrow$()" in plan
+    assert plan.count("RangeFrame") == plan.count("RangeFrame, unboundedpreceding$()")

@@ -46,8 +46,9 @@ def structured_transfers(matched: DataFrame, threshold: float = DEFAULT_THRESHOL
     """Transfers to watchlisted countries that pass one by one but exceed the threshold together.
 
     Each is summed with those that its creditor account received in the `window_s` seconds before.
-    An account's transfers are cut into spans of that length, each with the span before it, so no
-    task holds the whole history of a busy account.
+    An account's transfers are cut into spans of that length, so no task holds the whole history of
+    a busy account, and running sums add each transfer once and take it out once, however many the
+    window holds.
     """
     amount = F.col("amount_usd")
     small = (matched.where(usable_id(F.col("creditor_account")) & F.col("on_watchlist")
@@ -57,13 +58,20 @@ def structured_transfers(matched: DataFrame, threshold: float = DEFAULT_THRESHOL
     length = window_s * 1_000_000
     at = F.unix_micros("ingest_ts")
     span = F.floor(at / length)
-    copies = small.select("*", at.alias("_at"), F.explode(F.array(F.struct(span.alias("span"), F.lit(True).alias("own")),
-                                                                  F.struct((span + 1).alias("span"), F.lit(False).alias("own"))))
-                          .alias("_in"))
-    window = Window.partitionBy("creditor_account", "_in.span").orderBy("_at").rangeBetween(1 - length, 0)
-    summed = copies.withColumns({"window_transfers": F.count("*").over(window),
-                                 "window_amount_usd": F.sum("amount_usd").over(window)})
-    return summed.where(F.col("_in.own") & (F.col("window_amount_usd") > threshold)).select(
+    # A transfer counts from its own time on and leaves the window, a span later, at the end of its time.
+    moves = small.select("*", F.explode(F.array(
+        F.struct(span.alias("span"), at.alias("at"), F.lit(1).alias("sign")),
+        F.struct((span + 1).alias("span"), (at + length).alias("at"), F.lit(-1).alias("sign")))).alias("_move"))
+    whole = Window.partitionBy("creditor_account", "_move.span")
+    so_far = whole.orderBy("_move.at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    leaving = F.col("_move.sign") == -1
+    signed = F.when(leaving, -F.col("amount_usd")).otherwise(F.col("amount_usd"))
+    # What leaves during a span was in the window when the span began.
+    summed = moves.withColumns({
+        "window_transfers": F.count(F.when(leaving, 1)).over(whole) + F.sum("_move.sign").over(so_far),
+        "window_amount_usd": (F.coalesce(F.sum(F.when(leaving, F.col("amount_usd"))).over(whole), F.lit(0))
+                              + F.sum(signed).over(so_far)).cast("decimal(28,2)")})
+    return summed.where(~leaving & (F.col("window_amount_usd") > threshold)).select(
         *POSITION, "creditor_account", "ingest_ts", "amount_usd", "window_transfers", "window_amount_usd")
 
 
