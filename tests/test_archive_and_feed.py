@@ -167,3 +167,13 @@ def test_objects_are_named_files_in_one_folder_a_day(spark):
         assert file.read() == "é 7\n\nlast"
     back = sorted((r.chunk_no, r.line_no, r.line) for r in read_lines(spark, out).collect())
     assert back == [(n, i, line) for n in range(30) for i, line in enumerate((f"é {n}", "", "last"))]
+
+
+def test_feed_history_goes_on_from_block_to_block(spark):
+    # Touches are made up for the test; some have no time.
+    stored = spark.createDataFrame([("a", None)], "id string, ts_utc string").selectExpr("id", "cast(ts_utc as timestamp) ts_utc")
+    touches = spark.range(60).selectExpr(
+        "cast(id * 7 % 23 as bigint) as batch_id", "concat('alert ', id % 11) as id",
+        "if(id % 13 = 0, null, timestamp_seconds(id * 31 % 17)) as ts_utc")
+    got = feed_changes(spark, stored, touches, tempfile.mkdtemp(), size=4, block_versions=3)
+    assert _sorted(tuple(r) for r in got.collect()) == _sorted(_replay(stored.collect(), touches.collect(), 4))
