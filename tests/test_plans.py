@@ -37,6 +37,12 @@ def test_watchlist_is_broadcast_and_amount_filter_reaches_scan(spark):
     assert "GreaterThan(amount_usd,100000.0)" in text.replace(" ", "")
 
 
+def test_event_times_are_matched_once(spark):
+    """Each further mention of a parsed time would match all its layouts again, for every row."""
+    plan = screening.normalize_timestamps(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan()
+    assert plan.toJSON().count("[Tt]") <= 2
+
+
 def test_scan_reads_only_needed_columns(spark):
     df = reports.agent_daily_workload(spark, data_dir("sf0.001"))
     text = plan_text(df)

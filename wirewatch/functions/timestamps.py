@@ -37,18 +37,21 @@ LAYOUTS = [
     (f"{DAY}/{MONTH}/{YEAR}{WHITESPACE_RUN}{HOUR}:{MINUTE}", "$3-$2-$1 $4:$5:0"),
     (f"{YEAR}{MONTH}{DAY}[Tt]{HOUR}{MINUTE}{SECOND}[Zz]", "$1-$2-$3 $4:$5:$6"),
 ]
-COMMON_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
+# Year 0 is none of ours.
+COMMON_SHAPE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 OUTPUT_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
 def parse_event_time(raw: Column) -> Column:
-    """The event time as a timestamp, or null when no layout reads it."""
+    """The event time as a timestamp, or null when no layout reads it.
+
+    Each step takes the text once: Spark would match all layouts again for every further mention.
+    """
     common = raw
     for layout, fields in LAYOUTS:
         common = F.regexp_replace(common, rf"^{layout}\z", fields)
-    parsed = F.when(common.rlike(COMMON_SHAPE), F.try_to_timestamp(common, F.lit("y-M-d H:m:s")))
-    return F.when(F.year(parsed) >= 1, parsed)
+    return F.regexp_extract(common, COMMON_SHAPE, 0).try_cast("timestamp")
 
 
 def clock_text(clock: Column) -> Column:
