@@ -177,3 +177,14 @@ def test_feed_history_goes_on_from_block_to_block(spark):
         "if(id % 13 = 0, null, timestamp_seconds(id * 31 % 17)) as ts_utc")
     got = feed_changes(spark, stored, touches, tempfile.mkdtemp(), size=4, block_versions=3)
     assert _sorted(tuple(r) for r in got.collect()) == _sorted(_replay(stored.collect(), touches.collect(), 4))
+
+
+def test_copies_fill_their_objects(spark):
+    """Made-up transfers: one delivered 47 times, between two delivered once."""
+    places = F.concat(F.array(F.lit(5)), F.array_repeat(F.lit(6), 47), F.array(F.lit(7)))
+    rows = screened_transfers(spark, data_dir("sf0.001")).limit(1).withColumn("at", F.explode(places))
+    rows = rows.withColumns({"src_offset": F.col("at").cast("bigint"), "id": F.col("at").cast("string")})
+    objects = ops.archive_objects(ops.archive_lines(rows)).orderBy("chunk_no").collect()
+    assert [o.line_count for o in objects] == [20, 20, 9]
+    ids = [json.loads(line)["id"] for o in objects for line in o.content.split("\n")]
+    assert ids == ["5"] + ["6"] * 47 + ["7"]

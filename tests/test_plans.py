@@ -43,6 +43,12 @@ def test_event_times_are_matched_once(spark):
     assert plan.toJSON().count("[Tt]") <= 2
 
 
+def test_archive_numbers_rows_once(spark):
+    """Copies are expanded inside their object, not in a second pass over all numbered rows."""
+    text = plan_text(archive.archive_objects(spark, data_dir("sf0.001")))
+    assert "Union" not in text and "Generate explode" in text
+
+
 def test_scan_reads_only_needed_columns(spark):
     df = reports.agent_daily_workload(spark, data_dir("sf0.001"))
     text = plan_text(df)
