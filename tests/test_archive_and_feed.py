@@ -6,7 +6,9 @@ import json
 import math
 import os
 import tempfile
+import threading
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from wirewatch.operators.feed_history import dense_index, feed_changes
 from wirewatch.operators.screening import cleared, suspicious
 from wirewatch.plans import archive as plans
 from wirewatch.plans.common import screened_transfers
-from wirewatch.sinks.archive import LISTED, read_lines, write_objects
+from wirewatch.sinks.archive import LISTED, put_objects, read_lines, write_objects
 from wirewatch.sources import tables
 
 
@@ -179,6 +181,32 @@ def test_feed_history_goes_on_from_block_to_block(spark):
     assert _sorted(tuple(r) for r in got.collect()) == _sorted(_replay(stored.collect(), touches.collect(), 4))
 
 
+class WaitingStorage:
+    """Made up for the test: a file opens only once three others are being opened."""
+
+    def __init__(self):
+        self.waiting = threading.Barrier(4, timeout=30)
+        self.files = {}
+
+    def create_dir(self, path):
+        pass
+
+    def open_output_stream(self, path, compression):
+        self.waiting.wait()
+        self.files[path] = pa.BufferOutputStream()
+        return self.files[path]
+
+
+def test_objects_do_not_wait_for_each_other():
+    rows = [{"batch_id": 1, "src_partition": 0, "chunk_no": n, "archive_day": "d", "bucket": "b",
+             "object_name": f"{n}.txt", "content": f"line {n}"} for n in range(16)]
+    storage = WaitingStorage()
+    listed = list(put_objects(iter([pa.RecordBatch.from_pylist(rows)]), storage, "top"))
+    assert [r["chunk_no"] for batch in listed for r in batch.to_pylist()] == list(range(16))
+    assert {path: file.getvalue().to_pybytes() for path, file in storage.files.items()} == {
+        f"top/b/{n}.txt": f"line {n}".encode() for n in range(16)}
+
+
 def test_copies_fill_their_objects(spark):
     """Made-up transfers: one delivered 47 times, between two delivered once."""
     places = F.concat(F.array(F.lit(5)), F.array_repeat(F.lit(6), 47), F.array(F.lit(7)))
