@@ -19,7 +19,7 @@ from wirewatch.operators.feed_history import dense_index, feed_changes
 from wirewatch.operators.screening import cleared, suspicious
 from wirewatch.plans import archive as plans
 from wirewatch.plans.common import screened_transfers
-from wirewatch.sinks.archive import LISTED, put_objects, read_lines, write_objects
+from wirewatch.sinks.archive import LISTED, get_objects, put_objects, read_lines, write_objects
 from wirewatch.sources import tables
 
 
@@ -196,6 +196,10 @@ class WaitingStorage:
         self.files[path] = pa.BufferOutputStream()
         return self.files[path]
 
+    def open_input_stream(self, path, compression):
+        self.waiting.wait()
+        return pa.BufferReader(path.encode())
+
 
 def test_objects_do_not_wait_for_each_other():
     rows = [{"batch_id": 1, "src_partition": 0, "chunk_no": n, "archive_day": "d", "bucket": "b",
@@ -207,6 +211,15 @@ def test_objects_do_not_wait_for_each_other():
         f"top/b/{n}.txt": f"line {n}".encode() for n in range(16)}
 
 
+def test_objects_are_read_side_by_side():
+    rows = [{"batch_id": 1, "src_partition": 0, "chunk_no": n, "archive_day": "d", "bucket": "b",
+             "object_name": f"{n}.txt", "listed": "top/part"} for n in range(16)]
+    storage = WaitingStorage()
+    read = list(get_objects(iter([pa.RecordBatch.from_pylist(rows)]), lambda listed: (storage, "top")))
+    assert [(r["chunk_no"], r["content"]) for batch in read for r in batch.to_pylist()] == [
+        (n, f"top/_objects/b/{n}.txt") for n in range(16)]
+
+
 def test_copies_fill_their_objects(spark):
     """Made-up transfers: one delivered 47 times, between two delivered once."""
     places = F.concat(F.array(F.lit(5)), F.array_repeat(F.lit(6), 47), F.array(F.lit(7)))
