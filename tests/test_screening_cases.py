@@ -164,6 +164,20 @@ def test_decoding_rules(spark):
                        9: "unparseable", 10: "tombstone"}
 
 
+def test_flat_payloads_are_parsed_once(spark, monkeypatch):
+    monkeypatch.setattr(msg, "is_json_object", lambda text: F.raise_error(F.concat(F.lit("parsed again: "), text)))
+    payloads = ['{"id":"a","amount_usd":5}', ' {"amount_usd":NaN,"other":[1]}\n', "{}"]
+    rows = msg.decode(_messages(spark, payloads)).orderBy("src_offset").collect()
+    assert [(r.is_object, r.id) for r in rows] == [(True, "a"), (True, None), (True, None)]
+
+
+def test_text_after_an_object_is_noticed(spark):
+    payloads = ['{"id":"a"} x', '{"id":"a"}{}', '{"id":"a"},{}', '{"id":"a"}] x', '{"id":"a"}],[{}', '{"id":"a"}}',
+                '{"id":"a","other":tru}', '{"id":"a","amount_usd":tru}', '{"id":"}"', '{"id":"a"', '{"id":"}]"}', '{"id":{"b":[]}}']
+    rows = msg.decode(_messages(spark, payloads)).orderBy("src_offset").collect()
+    assert [r.id for r in rows] == [None] * 10 + ["}]", '{"b":[]}']
+
+
 def _alert_rows(spark, rows, clock):
     schema = ("batch_id bigint, src_partition int, src_offset bigint, id string, "
               "amount double")

@@ -35,6 +35,8 @@ from wirewatch.streaming.feed import FeedPublisher
 log = logging.getLogger(__name__)
 
 CLOCK = "_clock"
+# What alerts and archive lines need of a screened row; nothing else is kept for them.
+NEEDED = [*archive_ops.LINE_KEYS, *alert_ops.ARRIVAL, "is_suspicious", CLOCK]
 
 
 @dataclass
@@ -64,7 +66,10 @@ class ScreeningRun:
         if "batch_id" not in batch.columns:
             batch = batch.withColumn("batch_id", F.lit(epoch).cast("bigint"))
         screened = screen(normalize_transfers(batch, clock), self.watchlist, self.threshold)
-        screened = screened.withColumn(CLOCK, clock).persist(StorageLevel.MEMORY_AND_DISK)
+        needed = screened.withColumn(CLOCK, clock).select(*archive_ops.with_topic(NEEDED, screened))
+        # Every use reads whole rows, so they are stored as such: column by column takes longer.
+        stored = needed.select(F.struct("*").alias("row")).persist(StorageLevel.MEMORY_AND_DISK)
+        screened = stored.select("row.*")
         try:
             flagged = suspicious(screened)
             if not flagged.isEmpty():
@@ -83,7 +88,7 @@ class ScreeningRun:
                 write_objects(archive_ops.archive_objects(lines),
                               epoch_folder(self.archive_root, epoch))
         finally:
-            screened.unpersist()
+            stored.unpersist()
 
 
 def start_stream(source: DataFrame, run: ScreeningRun,
